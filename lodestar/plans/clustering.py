@@ -27,6 +27,7 @@ from lodestar.operators.sketches import approx_distance_quantiles
 from lodestar.sources import lines as line_readers
 from lodestar.sources.sinks import write_centroid_lines
 from lodestar.sources.storage import new_run_dir
+from lodestar.plans.lines import READ_POINTS_SQL
 from lodestar.sources.tables import load_table, table_path
 
 FIVE_STEPS = 5
@@ -291,3 +292,69 @@ def kmeans_step_partial_job_on_tables(spark: SparkSession, tables: str) -> DataF
 def kmeans_five_steps_job_on_tables(spark: SparkSession, tables: str) -> DataFrame:
     return kmeans_five_steps_job(spark, table_path(tables, "points"), table_path(tables, "start_centroids"),
                                  new_run_dir(spark, "kmeans-five-steps"))
+
+
+# Reference SQL (DuckDB) used by the tests; tables are views named after
+# the tables. Iterations are unrolled into one common table expression per
+# step.
+_VALID_POINTS = """valid AS MATERIALIZED (
+  SELECT row_number() OVER () AS rid, point_id, batch_id, x, y FROM points
+  WHERE isfinite(x) AND isfinite(y)
+)"""
+
+
+def _assignment_sql(points: str, centroids: str) -> str:
+    """Each row of ``points`` (rid, x, y) with its nearest centroid."""
+    return f"""SELECT rid, x, y, cid, d, sq FROM (
+    SELECT p.rid, p.x, p.y, c.cid,
+           sqrt((p.x - c.cx) * (p.x - c.cx) + (p.y - c.cy) * (p.y - c.cy)) AS d,
+           (p.x - c.cx) * (p.x - c.cx) + (p.y - c.cy) * (p.y - c.cy) AS sq,
+           row_number() OVER (PARTITION BY p.rid ORDER BY
+             sqrt((p.x - c.cx) * (p.x - c.cx) + (p.y - c.cy) * (p.y - c.cy)), c.cid) AS pick
+    FROM {points} p CROSS JOIN {centroids} c) WHERE pick = 1"""
+
+
+def _kmeans_sql(steps: int) -> str:
+    """CTEs c0..c<steps> (cid, cx, cy) and a1..a<steps> (assignments)."""
+    parts = [_VALID_POINTS, "c0 AS MATERIALIZED (SELECT cid, x AS cx, y AS cy FROM start_centroids)"]
+    for s in range(1, steps + 1):
+        parts.append(f"a{s} AS MATERIALIZED ({_assignment_sql('valid', f'c{s - 1}')})")
+        parts.append(f"c{s} AS MATERIALIZED (SELECT cid, avg(x) AS cx, avg(y) AS cy FROM a{s} GROUP BY cid)")
+    return "WITH " + ",\n".join(parts)
+
+
+POINT_REJECTS_SQL = "SELECT * FROM points WHERE NOT coalesce(isfinite(x) AND isfinite(y), false)"
+POINT_DISTANCES_SQL = f"""WITH {_VALID_POINTS}
+SELECT p.point_id, c.cid, sqrt((p.x - c.x) * (p.x - c.x) + (p.y - c.y) * (p.y - c.y)) AS distance
+FROM valid p CROSS JOIN start_centroids c"""
+ASSIGN_NEAREST_SQL = _kmeans_sql(1) + "\nSELECT v.point_id, v.x, v.y, a1.cid FROM a1 JOIN valid v USING (rid)"
+CLUSTER_SIZES_SQL = _kmeans_sql(1) + """
+SELECT c.cid, coalesce(n, 0) AS n FROM start_centroids c
+LEFT JOIN (SELECT cid, count(*) AS n FROM a1 GROUP BY cid) USING (cid)"""
+KMEANS_STEP_SQL = _kmeans_sql(1) + "\nSELECT cid, cx, cy FROM c1"
+CLUSTER_PARTIALS_SQL = _kmeans_sql(1) + """
+SELECT v.batch_id, a1.cid, sum(a1.x) AS sum_x, sum(a1.y) AS sum_y, count(*) AS n
+FROM a1 JOIN valid v USING (rid) GROUP BY v.batch_id, a1.cid"""
+KMEANS_FIVE_STEPS_SQL = _kmeans_sql(5) + "\nSELECT cid, cx, cy FROM c5"
+KMEANS_COST_PER_STEP_SQL = _kmeans_sql(5) + ",\n" + f"a6 AS MATERIALIZED ({_assignment_sql('valid', 'c5')})" + "\n" + \
+    "\nUNION ALL\n".join(
+        f"SELECT {s} AS step, (SELECT count(*) FROM c{s}) AS clusters, (SELECT sum(sq) FROM a{s + 1}) AS cost"
+        for s in range(6))
+KMEANS_REASSIGNMENTS_PER_STEP_SQL = _kmeans_sql(5) + ",\n" + \
+    f"a0 AS MATERIALIZED ({_assignment_sql('valid', 'c0')}),\n" + \
+    ",\n".join(f"b{s} AS MATERIALIZED ({_assignment_sql('valid', f'c{s}')})" for s in range(1, 6)) + "\n" + \
+    "\nUNION ALL\n".join(
+        f"SELECT {s} AS step, (SELECT count(*) FROM {'a0' if s == 1 else f'b{s - 1}'} p JOIN b{s} q USING (rid) "
+        f"WHERE p.cid <> q.cid) AS moved" for s in range(1, 6))
+NEAREST_CENTROID_PREDICT_SQL = _kmeans_sql(5) + f""",
+lines AS MATERIALIZED (
+  SELECT row_number() OVER () AS rid, file_name, line_no, x, y FROM ({READ_POINTS_SQL})
+), la AS MATERIALIZED ({_assignment_sql("lines", "c5")})
+SELECT l.file_name, l.line_no, la.cid FROM la JOIN lines l USING (rid)"""
+KMEANS_STEP_JOB_SQL = f"""WITH lines AS MATERIALIZED (
+  SELECT row_number() OVER () AS rid, x, y FROM ({READ_POINTS_SQL})
+), c0 AS (SELECT cid, x AS cx, y AS cy FROM start_centroids),
+a1 AS MATERIALIZED ({_assignment_sql("lines", "c0")})
+SELECT cid, avg(x) AS cx, avg(y) AS cy FROM a1 GROUP BY cid"""
+KMEANS_STEP_PARTIAL_JOB_SQL = KMEANS_STEP_SQL
+KMEANS_FIVE_STEPS_JOB_SQL = KMEANS_FIVE_STEPS_SQL

@@ -130,3 +130,56 @@ def in_degree_ranking_job_on_tables(spark: SparkSession, tables: str) -> DataFra
 def in_degree_table_job_on_tables(spark: SparkSession, tables: str) -> DataFrame:
     return in_degree_table_job(spark, table_path(tables, "edge_lines"), "edge_table",
                                f"{new_run_dir(spark, 'in-degree-table')}/edge_table")
+
+
+# Reference SQL (DuckDB) used by the tests; tables are views named after
+# the tables.
+IN_DEGREE_SQL = "SELECT dst AS id, count(*) AS in_degree FROM edges GROUP BY dst"
+IN_DEGREE_KNOWN_SOURCE_SQL = "SELECT dst AS id, count(src) AS in_degree FROM edges GROUP BY dst"
+IN_DEGREE_RANK_SQL = """
+SELECT id, in_degree, row_number() OVER (ORDER BY in_degree DESC, id ASC NULLS FIRST) AS rank
+FROM (SELECT dst AS id, count(*) AS in_degree FROM edges GROUP BY dst)"""
+TOP_IN_DEGREE_SQL = """
+SELECT id, in_degree, CAST(rank AS INTEGER) AS rank FROM (
+  SELECT id, in_degree, row_number() OVER (ORDER BY in_degree DESC, id ASC) AS rank
+  FROM (SELECT dst AS id, count(*) AS in_degree FROM edges WHERE dst IS NOT NULL GROUP BY dst))
+WHERE rank <= 100"""
+IN_DEGREE_DISTRIBUTION_SQL = """
+SELECT in_degree, count(*) AS pages
+FROM (SELECT dst, count(*) AS in_degree FROM edges WHERE dst IS NOT NULL GROUP BY dst)
+GROUP BY in_degree"""
+IN_DEGREE_DISTINCT_SOURCES_SQL = """
+SELECT dst AS id, count(DISTINCT src) AS sources FROM edges
+WHERE src IS NOT NULL AND dst IS NOT NULL GROUP BY dst"""
+DISTINCT_EDGES_SQL = """
+SELECT src, dst, count(*) AS occurrences, min(seen_at) AS first_seen_at FROM edges
+WHERE src IS NOT NULL AND dst IS NOT NULL GROUP BY src, dst"""
+EDGE_QUALITY_SUMMARY_SQL = """
+SELECT count(*) AS rows,
+       count(*) - count(src) AS null_src,
+       count(*) - count(dst) AS null_dst,
+       count(*) - count(seen_at) AS null_seen_at,
+       count(*) FILTER (WHERE src = dst) AS self_links,
+       count(*) - (SELECT count(*) FROM (SELECT DISTINCT src, dst, seen_at FROM edges)) AS repeated_rows,
+       (SELECT count(*) FROM (SELECT DISTINCT src, dst FROM edges WHERE src IS NOT NULL AND dst IS NOT NULL))
+         AS distinct_pairs
+FROM edges"""
+
+_BLANKS = "' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13)"
+_EDGE_LINES_PARSED = f"""
+WITH split_lines AS (
+  SELECT file_name, line_no, line, string_split(line, ',') AS f FROM edge_lines
+), fields AS (
+  SELECT *, trim(f[1], {_BLANKS}) AS fs, trim(f[2], {_BLANKS}) AS fd FROM split_lines
+), parsed AS (
+  SELECT file_name, line_no, line,
+         CASE WHEN regexp_full_match(fs, '[+-]?[0-9]+') THEN TRY_CAST(fs AS BIGINT) END AS src,
+         CASE WHEN regexp_full_match(fd, '[+-]?[0-9]+') THEN TRY_CAST(fd AS BIGINT) END AS dst
+  FROM fields
+)"""
+READ_EDGES_SQL = _EDGE_LINES_PARSED + "\nSELECT file_name, line_no, src, dst FROM parsed"
+EDGE_LINE_FAULTS_SQL = (_EDGE_LINES_PARSED +
+                        "\nSELECT file_name, line_no, line, src, dst FROM parsed WHERE src IS NULL OR dst IS NULL")
+IN_DEGREE_RANKING_JOB_SQL = (_EDGE_LINES_PARSED +
+                             "\nSELECT dst AS id, count(src) AS in_degree FROM parsed GROUP BY dst")
+IN_DEGREE_TABLE_JOB_SQL = _EDGE_LINES_PARSED + "\nSELECT dst AS id, count(*) AS in_degree FROM parsed GROUP BY dst"

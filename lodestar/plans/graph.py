@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lodestar.operators import graph as g
+from lodestar.plans.lines import READ_ADJACENCY_SQL
 from lodestar.sources import lines as line_readers
 from lodestar.sources.sinks import write_count_lines
 from lodestar.sources.storage import new_run_dir
@@ -256,3 +257,113 @@ def partition_sticky_job_on_tables(spark: SparkSession, tables: str) -> DataFram
 def partition_max_label_job_on_tables(spark: SparkSession, tables: str) -> DataFrame:
     return partition_max_label_job(spark, table_path(tables, "adjacency_lines"),
                                    table_path(tables, "seed_vertices"), new_run_dir(spark, "partition-max-label"))
+
+
+# Reference SQL (DuckDB) used by the tests; tables are views named after
+# the tables. Spreading is unrolled into one common table expression per
+# round: lab<r> holds every page labelled within r rounds.
+def _graph_chain(adjacency: str, rounds: int, rule: str, seeds_from: str, p: str = "") -> list[str]:
+    """CTEs {p}links, {p}heads, {p}verts, {p}seeds and {p}lab0..{p}lab<rounds>
+    over the adjacency relation ``adjacency``; seeds are seed ids among
+    ``seeds_from`` (``heads`` or ``verts``)."""
+    parts = [
+        f"{p}adj AS MATERIALIZED (SELECT vertex_id, neighbors FROM {adjacency})",
+        f"{p}links AS MATERIALIZED (SELECT src, dst FROM (SELECT vertex_id AS src, unnest(neighbors) AS dst "
+        f"FROM {p}adj) WHERE src IS NOT NULL AND dst IS NOT NULL)",
+        f"{p}heads AS MATERIALIZED (SELECT DISTINCT vertex_id FROM {p}adj)",
+        f"{p}verts AS MATERIALIZED (SELECT DISTINCT vertex_id FROM "
+        f"(SELECT src AS vertex_id FROM {p}links UNION ALL SELECT dst FROM {p}links))",
+        f"{p}seeds AS MATERIALIZED (SELECT DISTINCT vertex_id FROM seed_vertices "
+        f"WHERE vertex_id IN (SELECT vertex_id FROM {p}{seeds_from}))",
+        f"{p}lab0 AS MATERIALIZED (SELECT vertex_id, vertex_id AS label, 0 AS depth FROM {p}seeds)",
+    ]
+    for r in range(1, rounds + 1):
+        parts.append(f"""{p}lab{r} AS MATERIALIZED (
+  SELECT * FROM {p}lab{r - 1}
+  UNION ALL
+  SELECT k.dst AS vertex_id, {rule}(f.label) AS label, {r} AS depth
+  FROM {p}lab{r - 1} f JOIN {p}links k ON k.src = f.vertex_id
+  WHERE f.depth = {r - 1} AND NOT EXISTS (SELECT 1 FROM {p}lab{r - 1} o WHERE o.vertex_id = k.dst)
+  GROUP BY k.dst)""")
+    return parts
+
+
+def _graph_sql(adjacency: str, rounds: int, rule: str, seeds_from: str) -> str:
+    return "WITH " + ",\n".join(_graph_chain(adjacency, rounds, rule, seeds_from))
+
+
+def _bfs(rounds: int, adjacency: str = "adjacency") -> str:
+    return _graph_sql(adjacency, rounds, "min", "heads")
+
+
+def _maxl(rounds: int, adjacency: str = "adjacency") -> str:
+    return _graph_sql(adjacency, rounds, "max", "verts")
+
+
+_HEAD_LABELS = """
+SELECT coalesce(h.vertex_id, l.vertex_id) AS vertex_id, l.label, CAST(l.depth AS INTEGER) AS depth
+FROM heads h FULL JOIN {lab} l ON h.vertex_id = l.vertex_id"""
+_STICKY_SIZES = """
+SELECT label, count(*) AS size FROM {lab} GROUP BY label
+UNION ALL
+SELECT -1 AS label, count(*) AS size FROM heads WHERE vertex_id NOT IN (SELECT vertex_id FROM {lab})
+HAVING count(*) > 0"""
+_MAX_SIZES = """
+SELECT coalesce(l.label, -1) AS label, count(*) AS size
+FROM verts v LEFT JOIN {lab} l ON v.vertex_id = l.vertex_id GROUP BY 1 ORDER BY 1"""
+
+ADJACENCY_TO_EDGES_SQL = "SELECT vertex_id AS src, unnest(neighbors) AS dst FROM adjacency"
+MERGE_ADJACENCY_HEADS_SQL = """
+SELECT vertex_id, list_sort(flatten(list(neighbors))) AS neighbors, len(flatten(list(neighbors))) AS out_links
+FROM adjacency GROUP BY vertex_id"""
+DANGLING_TARGETS_SQL = """
+SELECT t AS vertex_id, count(*) AS in_links FROM (SELECT unnest(neighbors) AS t FROM adjacency) e
+WHERE NOT EXISTS (SELECT 1 FROM adjacency a WHERE a.vertex_id = e.t) GROUP BY t"""
+VERTICES_FROM_EDGES_SQL = """
+SELECT DISTINCT v AS vertex_id FROM (SELECT src AS v FROM edges UNION ALL SELECT dst FROM edges) WHERE v IS NOT NULL"""
+FIRST_SEEDS_SQL = """
+SELECT vertex_id, CAST(row_number() OVER (ORDER BY vertex_id) AS INTEGER) AS seed_rank
+FROM (SELECT DISTINCT vertex_id FROM adjacency) ORDER BY vertex_id LIMIT 10"""
+INIT_LABELS_SQL = """
+SELECT h.vertex_id, CASE WHEN s.vertex_id IS NOT NULL THEN h.vertex_id END AS label,
+       CASE WHEN s.vertex_id IS NOT NULL THEN 0 END::INTEGER AS depth
+FROM (SELECT DISTINCT vertex_id FROM adjacency) h
+LEFT JOIN (SELECT DISTINCT vertex_id FROM seed_vertices) s ON h.vertex_id = s.vertex_id"""
+PARTITION_BFS_VERTICES_SQL = _bfs(BFS_ROUNDS) + _HEAD_LABELS.format(lab="lab8")
+PARTITION_BFS_SIZES_SQL = _bfs(BFS_ROUNDS) + "\nSELECT label, count(*) AS size FROM lab8 GROUP BY label"
+BFS_DEPTH_HISTOGRAM_SQL = (_bfs(BFS_ROUNDS) +
+                           "\nSELECT CAST(depth AS INTEGER) AS depth, count(*) AS pages FROM lab8 GROUP BY depth")
+PARTITION_STICKY_VERTICES_SQL = _bfs(STICKY_ROUNDS) + _HEAD_LABELS.format(lab="lab6")
+PARTITION_STICKY_SIZES_SQL = _bfs(STICKY_ROUNDS) + _STICKY_SIZES.format(lab="lab6")
+PARTITION_MAX_LABEL_VERTICES_SQL = _maxl(MAX_LABEL_ROUNDS) + """
+SELECT v.vertex_id, l.label, CAST(l.depth AS INTEGER) AS depth
+FROM verts v LEFT JOIN lab6 l ON v.vertex_id = l.vertex_id"""
+PARTITION_MAX_LABEL_SIZES_SQL = _maxl(MAX_LABEL_ROUNDS) + _MAX_SIZES.format(lab="lab6")
+PARTITION_MAX_LABEL_ON_EDGES_SQL = _maxl(
+    MAX_LABEL_ROUNDS, "(SELECT src AS vertex_id, [dst] AS neighbors FROM edges "
+                      "WHERE src IS NOT NULL AND dst IS NOT NULL)") + _MAX_SIZES.format(lab="lab6")
+PARTITION_EDGE_CUT_SQL = _bfs(BFS_ROUNDS) + """
+SELECT coalesce(ls.label, -1) AS src_label, coalesce(ld.label, -1) AS dst_label, count(*) AS links
+FROM (SELECT vertex_id AS src, unnest(neighbors) AS dst FROM adjacency) k
+LEFT JOIN lab8 ls ON ls.vertex_id = k.src LEFT JOIN lab8 ld ON ld.vertex_id = k.dst
+GROUP BY 1, 2"""
+# The reference unrolls 40 rounds; the tests check that the deepest round
+# found is well below that.
+PARTITION_BFS_UNBOUNDED_SQL = _bfs(40) + """
+SELECT label, count(*) AS size, CAST(max(depth) AS INTEGER) AS max_depth FROM lab40 GROUP BY label"""
+PARTITION_SIZES_COMPARE_SQL = "WITH " + ",\n".join(
+    _graph_chain("adjacency", BFS_ROUNDS, "min", "heads")
+    + _graph_chain("adjacency", MAX_LABEL_ROUNDS, "max", "verts", p="m")
+    + ["bfs AS (SELECT label, count(*) AS size FROM lab8 GROUP BY label)",
+       "sticky AS (" + _STICKY_SIZES.format(lab="(SELECT * FROM lab8 WHERE depth <= 6)") + ")",
+       "mx AS (" + _MAX_SIZES.format(lab="mlab6").replace("FROM verts", "FROM mverts").replace(" ORDER BY 1", "")
+       + ")",
+       "all_labels AS (SELECT label FROM bfs UNION SELECT label FROM sticky UNION SELECT label FROM mx)"]) + """
+SELECT a.label, coalesce(b.size, 0) AS bfs_size, coalesce(s.size, 0) AS sticky_size,
+       coalesce(m.size, 0) AS max_label_size
+FROM all_labels a LEFT JOIN bfs b USING (label) LEFT JOIN sticky s USING (label) LEFT JOIN mx m USING (label)"""
+_FROM_LINES = f"({READ_ADJACENCY_SQL})"
+PARTITION_BFS_JOB_SQL = (_bfs(BFS_ROUNDS, _FROM_LINES) +
+                         "\nSELECT label, count(*) AS size FROM lab8 GROUP BY label")
+PARTITION_STICKY_JOB_SQL = _bfs(STICKY_ROUNDS, _FROM_LINES) + _STICKY_SIZES.format(lab="lab6")
+PARTITION_MAX_LABEL_JOB_SQL = _maxl(MAX_LABEL_ROUNDS, _FROM_LINES) + _MAX_SIZES.format(lab="lab6")
