@@ -8,14 +8,16 @@ vertices first reached in round r (the frontier):
 1. join the frontier with the edges on ``src`` and offer each label to ``dst``;
 2. reduce offers per target with ``min`` or ``max`` (partial aggregation in
    every task, so a popular target costs one row per task, not one per link);
-3. drop targets that already carry a label;
+3. drop targets that already carry a label (an anti-join; adaptive execution
+   broadcasts the labelled set while it is small);
 4. write the new frontier to shared storage and read it back.
 
 The write in step 4 keeps the plan of every round short and makes each round
-durable: a restarted job resumes after the last stored round. The frontier
-is counted after each write; when it is small enough it is broadcast so
-the edges are scanned in place, and otherwise both sides are shuffled and
-adaptive execution splits skewed keys.
+durable: a restarted job resumes after the last stored round. Each round is
+one Spark job; the frontier is counted by a metric observed during its
+write. A frontier small enough is broadcast, so the edges are scanned in
+place; otherwise both sides are shuffled and adaptive execution splits
+skewed keys.
 
 Taking the min (or max) over frontier offers is exact: the seeds at least
 distance from v are exactly those at least distance from v's in-neighbours
@@ -27,12 +29,13 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lodestar.sources.storage import new_run_dir, path_exists
 
 STATE_SCHEMA = "vertex_id bigint, label bigint, depth int"
+_FRONTIER_SCHEMA = "vertex_id bigint, label bigint"
 # Serialized size of one (vertex_id, label) row, used to size broadcasts.
 _ROW_BYTES = 32
 
@@ -135,18 +138,25 @@ def spread_labels(edges: DataFrame, seeds: DataFrame, rounds: int | None, rule:
         return f"{state_dir}/depth={r}"
 
     def read_round(r: int) -> DataFrame:
-        return spark.read.parquet(round_path(r)).select("vertex_id", "label")
+        return spark.read.schema(_FRONTIER_SCHEMA).parquet(round_path(r))
+
+    def write_counted(df: DataFrame, path: str) -> int:
+        # The row count comes from an observed metric of the write itself.
+        seen = Observation()
+        df.observe(seen, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(path)
+        return int(seen.get["rows"])
 
     done = 0
     while path_exists(spark, f"{round_path(done + 1)}/_SUCCESS"):
         done += 1
-    if not path_exists(spark, f"{round_path(0)}/_SUCCESS"):
+    if path_exists(spark, f"{round_path(0)}/_SUCCESS"):
+        frontier_rows = read_round(done).count()
+    else:
         start = seeds.select("vertex_id").distinct().select("vertex_id", F.col("vertex_id").alias("label"))
-        start.write.mode("overwrite").parquet(round_path(0))
+        frontier_rows = write_counted(start, round_path(0))
         done = 0
 
     frontier = read_round(done)
-    frontier_rows = frontier.count()
     r = done
     while frontier_rows > 0 and (rounds is None or r < rounds):
         r += 1
@@ -154,28 +164,16 @@ def spread_labels(edges: DataFrame, seeds: DataFrame, rounds: int | None, rule:
         offers = (links.join(_maybe_broadcast(senders, frontier_rows, limit), "src")
                   .select(F.col("dst").alias("vertex_id"), "label"))
         candidates = offers.groupBy("vertex_id").agg(pick("label").alias("label"))
-        cand_path = f"{state_dir}/_candidates/round={r}"
-        candidates.write.mode("overwrite").parquet(cand_path)
-        candidates = spark.read.parquet(cand_path)
-        cand_rows = candidates.count()
-        labelled = spark.read.parquet(*[round_path(i) for i in range(r)]).select("vertex_id")
-        if cand_rows <= limit:
-            # Probe the labelled set with the small candidate set instead of
-            # shuffling the whole labelled set.
-            seen = labelled.join(F.broadcast(candidates.select("vertex_id")), "vertex_id", "left_semi")
-            fresh = candidates.join(F.broadcast(seen), "vertex_id", "left_anti")
-        else:
-            fresh = candidates.join(labelled, "vertex_id", "left_anti")
-        fresh.write.mode("overwrite").parquet(round_path(r))
+        labelled = spark.read.schema(_FRONTIER_SCHEMA).parquet(*[round_path(i) for i in range(r)]).select("vertex_id")
+        fresh = candidates.join(labelled, "vertex_id", "left_anti")
+        frontier_rows = write_counted(fresh, round_path(r))
         frontier = read_round(r)
-        frontier_rows = frontier.count()
         if on_round:
             on_round(r, frontier_rows)
 
     links.unpersist()
     paths = [round_path(i) for i in range(r + 1)]
-    out = spark.read.option("basePath", state_dir).parquet(*paths)
-    return out.select("vertex_id", "label", F.col("depth").cast("int").alias("depth"))
+    return spark.read.option("basePath", state_dir).schema(STATE_SCHEMA).parquet(*paths)
 
 
 def vertex_labels(vertices: DataFrame, labelled: DataFrame, keep_reached_targets: bool = True) -> DataFrame:

@@ -10,6 +10,8 @@ for exact results:
   whole-stage method would be too large for the JVM's JIT compiler (which
   then runs it interpreted, many times slower) is compiled as separate small
   methods instead.
+- RocksDB state store for streaming aggregates, whose state (one entry per
+  page or per day and page) can outgrow executor memory.
 """
 
 from __future__ import annotations
@@ -23,6 +25,8 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.codegen.hugeMethodLimit": "8000",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 
 # Defaults that Spark ships with; a value equal to these counts as "not set".

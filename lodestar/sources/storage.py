@@ -41,6 +41,26 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    fs, hpath = _fs(spark, path)
+    return bool(fs.isFile(hpath))
+
+
+def create_marker(spark: SparkSession, path: str) -> None:
+    """Create an empty file at ``path``; creating it is the commit point of
+    the step it records."""
+    fs, hpath = _fs(spark, path)
+    fs.create(hpath, True).close()
+
+
+def list_names(spark: SparkSession, folder: str) -> list[str]:
+    """Names of the entries of ``folder`` (empty when it does not exist)."""
+    fs, hpath = _fs(spark, folder)
+    if not fs.exists(hpath):
+        return []
+    return [st.getPath().getName() for st in fs.listStatus(hpath)]
+
+
 def remove_own_dir(spark: SparkSession, path: str) -> None:
     """Delete a folder that the calling job created in this run."""
     fs, hpath = _fs(spark, path)
