@@ -55,9 +55,10 @@ def strict_double(field: Column | str) -> Column:
 
 
 def is_finite(c: Column | str) -> Column:
-    """True for a non-null, non-NaN, non-infinite double; never NULL."""
+    """True for a non-null, non-NaN, non-infinite double, else false. The
+    plain conjunction lets Spark push ``IsNotNull`` into Parquet scans."""
     v = _col(c)
-    return F.coalesce(v.isNotNull() & ~F.isnan(v) & (F.abs(v) != F.lit(float("inf"))), F.lit(False))
+    return v.isNotNull() & ~F.isnan(v) & (F.abs(v) != F.lit(float("inf")))
 
 
 def point_fields(line: Column | str) -> tuple[Column, Column, Column]:

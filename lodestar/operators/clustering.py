@@ -39,7 +39,7 @@ def valid_points(points: DataFrame) -> DataFrame:
 def point_rejects(points: DataFrame) -> DataFrame:
     """Rows that no clustering job may use: a coordinate that is NULL, NaN or
     infinite. All columns are kept unchanged."""
-    return points.where(~point_is_valid())
+    return points.where(~F.coalesce(point_is_valid(), F.lit(False)))
 
 
 def collect_centroids(centroids: DataFrame, x: str = "x", y: str = "y") -> list[Centroid]:

@@ -69,7 +69,7 @@ def in_degree_daily(spark: SparkSession, edges_file: str, state_dir: str) -> Dat
 
 def _valid_point_stream(spark: SparkSession, points_file: str, state_dir: str):
     stream = table_stream(spark, points_file)
-    rejects = append_to_table(stream.where(~point_is_valid()), f"{state_dir}/rejects",
+    rejects = append_to_table(stream.where(~F.coalesce(point_is_valid(), F.lit(False))), f"{state_dir}/rejects",
                               f"{state_dir}/checkpoints/rejects")
     return stream.where(point_is_valid()), rejects
 

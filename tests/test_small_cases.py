@@ -119,3 +119,17 @@ def test_adjacency_line_rules(spark):
               for r in line_readers.read_adjacency(lines).collect()}
     assert parsed == {0: (7, []), 1: (7, [8, 9]), 2: (7, [8, 9]), 3: (-3, [4]), 4: (7, [8])}
     assert {r["line_no"] for r in line_readers.adjacency_line_rejects(lines).collect()} == set(range(5, 11))
+
+
+def test_spreading_resumes_from_stored_rounds(spark, small_tables, tmp_path):
+    from lodestar.operators import graph as g
+    adjacency = spark.read.parquet(os.path.join(small_tables, "adjacency.parquet"))
+    links = g.adjacency_to_edges(adjacency)
+    seeds = spark.createDataFrame([(1,), (2,)], "vertex_id bigint")
+    state = str(tmp_path / "state")
+    g.spread_labels(links, seeds, 3, state_dir=state)
+    rounds_run = []
+    resumed = g.spread_labels(links, seeds, 8, state_dir=state, on_round=lambda r, n: rounds_run.append(r))
+    fresh = g.spread_labels(links, seeds, 8, state_dir=str(tmp_path / "fresh"))
+    assert rounds_run[0] == 4
+    assert _rows(resumed) == _rows(fresh)
