@@ -98,6 +98,31 @@ def seeds_in(seeds: DataFrame, vertices: DataFrame) -> DataFrame:
     return seeds.select("vertex_id").distinct().join(vertices.select("vertex_id"), "vertex_id", "left_semi")
 
 
+def assigned_vertices(state: DataFrame, depth: int | None = None) -> DataFrame:
+    """Labelled rows of a (vertex_id, label, depth) state; with ``depth``,
+    only the vertices labelled in that round (the frontier)."""
+    out = state.where(F.col("label").isNotNull())
+    return out.where(F.col("depth") == depth) if depth is not None else out
+
+
+def offer_labels(senders: DataFrame, links: DataFrame, rule: str = "min", broadcast: bool = False) -> DataFrame:
+    """Each sender (vertex_id, label) offers its label along its out-links;
+    per target the smallest (``min``) or largest (``max``) offer wins.
+    Offers are reduced inside each task before the shuffle. ``broadcast``
+    ships the senders to every task instead of shuffling the links; use it
+    only for a sender set of checked size."""
+    pick = F.min if rule == "min" else F.max
+    side = senders.withColumnRenamed("vertex_id", "src")
+    offers = (links.join(F.broadcast(side) if broadcast else side, "src")
+              .select(F.col("dst").alias("vertex_id"), "label"))
+    return offers.groupBy("vertex_id").agg(pick("label").alias("label"))
+
+
+def keep_unassigned(candidates: DataFrame, labelled: DataFrame) -> DataFrame:
+    """Candidates whose vertex carries no label yet (an anti-join)."""
+    return candidates.join(labelled.select("vertex_id"), "vertex_id", "left_anti")
+
+
 def _broadcast_rows(spark: SparkSession) -> int:
     threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold", "10485760")
     try:
@@ -107,10 +132,6 @@ def _broadcast_rows(spark: SparkSession) -> int:
     return max(limit, 0) // _ROW_BYTES
 
 
-def _maybe_broadcast(df: DataFrame, rows: int, limit: int) -> DataFrame:
-    return F.broadcast(df) if rows <= limit else df
-
-
 def spread_labels(edges: DataFrame, seeds: DataFrame, rounds: int | None, rule: str = "min",
                   state_dir: str | None = None,
                   on_round: Callable[[int, int], None] | None = None) -> DataFrame:
@@ -128,7 +149,6 @@ def spread_labels(edges: DataFrame, seeds: DataFrame, rounds: int | None, rule:
     if rule not in ("min", "max"):
         raise ValueError("rule must be 'min' or 'max'")
     spark = edges.sparkSession
-    pick = F.min if rule == "min" else F.max
     state_dir = state_dir or new_run_dir(spark, "spread")
     limit = _broadcast_rows(spark)
 
@@ -160,12 +180,9 @@ def spread_labels(edges: DataFrame, seeds: DataFrame, rounds: int | None, rule:
     r = done
     while frontier_rows > 0 and (rounds is None or r < rounds):
         r += 1
-        senders = frontier.withColumnRenamed("vertex_id", "src")
-        offers = (links.join(_maybe_broadcast(senders, frontier_rows, limit), "src")
-                  .select(F.col("dst").alias("vertex_id"), "label"))
-        candidates = offers.groupBy("vertex_id").agg(pick("label").alias("label"))
-        labelled = spark.read.schema(_FRONTIER_SCHEMA).parquet(*[round_path(i) for i in range(r)]).select("vertex_id")
-        fresh = candidates.join(labelled, "vertex_id", "left_anti")
+        labelled = spark.read.schema(_FRONTIER_SCHEMA).parquet(*[round_path(i) for i in range(r)])
+        offers = offer_labels(frontier, links, rule, broadcast=frontier_rows <= limit)
+        fresh = keep_unassigned(offers, labelled)
         frontier_rows = write_counted(fresh, round_path(r))
         frontier = read_round(r)
         if on_round:

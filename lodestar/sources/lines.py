@@ -32,6 +32,17 @@ def read_points(lines: DataFrame) -> DataFrame:
     return _parsed_points(lines).where("_valid").select("file_name", "line_no", "x", "y")
 
 
+def read_centroids(lines: DataFrame) -> DataFrame:
+    """A centroid list from ``x,y`` lines as (cid, cx, cy): cid numbers the
+    valid lines from 0 in file order (file_name, then line_no), which is the
+    order that breaks distance ties. A centroid list is k lines, so the
+    numbering is one small window."""
+    order = Window.orderBy("file_name", "line_no")
+    return (read_points(lines)
+            .select((F.row_number().over(order) - 1).cast("bigint").alias("cid"),
+                    F.col("x").alias("cx"), F.col("y").alias("cy")))
+
+
 def point_line_rejects(lines: DataFrame) -> DataFrame:
     """The lines that :func:`read_points` rejects, exactly as stored."""
     return _parsed_points(lines).where(~F.col("_valid")).select(*LINE_COLUMNS)
