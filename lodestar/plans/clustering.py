@@ -314,7 +314,7 @@ def _assignment_sql(points: str, centroids: str) -> str:
     FROM {points} p CROSS JOIN {centroids} c) WHERE pick = 1"""
 
 
-def _kmeans_sql(steps: int) -> str:
+def kmeans_steps_sql(steps: int) -> str:
     """CTEs c0..c<steps> (cid, cx, cy) and a1..a<steps> (assignments)."""
     parts = [_VALID_POINTS, "c0 AS MATERIALIZED (SELECT cid, x AS cx, y AS cy FROM start_centroids)"]
     for s in range(1, steps + 1):
@@ -327,26 +327,26 @@ POINT_REJECTS_SQL = "SELECT * FROM points WHERE NOT coalesce(isfinite(x) AND isf
 POINT_DISTANCES_SQL = f"""WITH {_VALID_POINTS}
 SELECT p.point_id, c.cid, sqrt((p.x - c.x) * (p.x - c.x) + (p.y - c.y) * (p.y - c.y)) AS distance
 FROM valid p CROSS JOIN start_centroids c"""
-ASSIGN_NEAREST_SQL = _kmeans_sql(1) + "\nSELECT v.point_id, v.x, v.y, a1.cid FROM a1 JOIN valid v USING (rid)"
-CLUSTER_SIZES_SQL = _kmeans_sql(1) + """
+ASSIGN_NEAREST_SQL = kmeans_steps_sql(1) + "\nSELECT v.point_id, v.x, v.y, a1.cid FROM a1 JOIN valid v USING (rid)"
+CLUSTER_SIZES_SQL = kmeans_steps_sql(1) + """
 SELECT c.cid, coalesce(n, 0) AS n FROM start_centroids c
 LEFT JOIN (SELECT cid, count(*) AS n FROM a1 GROUP BY cid) USING (cid)"""
-KMEANS_STEP_SQL = _kmeans_sql(1) + "\nSELECT cid, cx, cy FROM c1"
-CLUSTER_PARTIALS_SQL = _kmeans_sql(1) + """
+KMEANS_STEP_SQL = kmeans_steps_sql(1) + "\nSELECT cid, cx, cy FROM c1"
+CLUSTER_PARTIALS_SQL = kmeans_steps_sql(1) + """
 SELECT v.batch_id, a1.cid, sum(a1.x) AS sum_x, sum(a1.y) AS sum_y, count(*) AS n
 FROM a1 JOIN valid v USING (rid) GROUP BY v.batch_id, a1.cid"""
-KMEANS_FIVE_STEPS_SQL = _kmeans_sql(5) + "\nSELECT cid, cx, cy FROM c5"
-KMEANS_COST_PER_STEP_SQL = _kmeans_sql(5) + ",\n" + f"a6 AS MATERIALIZED ({_assignment_sql('valid', 'c5')})" + "\n" + \
+KMEANS_FIVE_STEPS_SQL = kmeans_steps_sql(5) + "\nSELECT cid, cx, cy FROM c5"
+KMEANS_COST_PER_STEP_SQL = kmeans_steps_sql(5) + ",\n" + f"a6 AS MATERIALIZED ({_assignment_sql('valid', 'c5')})" + "\n" + \
     "\nUNION ALL\n".join(
         f"SELECT {s} AS step, (SELECT count(*) FROM c{s}) AS clusters, (SELECT sum(sq) FROM a{s + 1}) AS cost"
         for s in range(6))
-KMEANS_REASSIGNMENTS_PER_STEP_SQL = _kmeans_sql(5) + ",\n" + \
+KMEANS_REASSIGNMENTS_PER_STEP_SQL = kmeans_steps_sql(5) + ",\n" + \
     f"a0 AS MATERIALIZED ({_assignment_sql('valid', 'c0')}),\n" + \
     ",\n".join(f"b{s} AS MATERIALIZED ({_assignment_sql('valid', f'c{s}')})" for s in range(1, 6)) + "\n" + \
     "\nUNION ALL\n".join(
         f"SELECT {s} AS step, (SELECT count(*) FROM {'a0' if s == 1 else f'b{s - 1}'} p JOIN b{s} q USING (rid) "
         f"WHERE p.cid <> q.cid) AS moved" for s in range(1, 6))
-NEAREST_CENTROID_PREDICT_SQL = _kmeans_sql(5) + f""",
+NEAREST_CENTROID_PREDICT_SQL = kmeans_steps_sql(5) + f""",
 lines AS MATERIALIZED (
   SELECT row_number() OVER () AS rid, file_name, line_no, x, y FROM ({READ_POINTS_SQL})
 ), la AS MATERIALIZED ({_assignment_sql("lines", "c5")})
