@@ -17,6 +17,7 @@ heading several rows keeps all its links.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -192,9 +193,21 @@ def partition_bfs_unbounded(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def _parsed_adjacency(spark: SparkSession, lines_path: str, out_dir: str) -> DataFrame:
+    """Valid adjacency lines, kept for the job's several passes (links,
+    heads, sizes); invalid lines go to ``out_dir/rejects``."""
     lines = spark.read.parquet(lines_path)
     line_readers.adjacency_line_rejects(lines).write.mode("overwrite").parquet(f"{out_dir}/rejects")
-    return line_readers.read_adjacency(lines).select("vertex_id", "neighbors")
+    return line_readers.read_adjacency(lines).select("vertex_id", "neighbors").persist(StorageLevel.MEMORY_AND_DISK)
+
+
+def _finish(spark: SparkSession, adjacency: DataFrame, sizes: DataFrame, path: str, style: str) -> DataFrame:
+    """Collect the size report (one row per seed label, plus -1), write it as
+    text lines in its order, and release the parsed input."""
+    rows = [tuple(r) for r in sizes.collect()]
+    report = spark.createDataFrame(rows, "label bigint, size bigint")
+    write_count_lines(report, path, "label", "size", style=style)
+    adjacency.unpersist()
+    return report
 
 
 def partition_bfs_job(spark: SparkSession, lines_path: str, seeds_path: str, out_dir: str,
@@ -209,25 +222,23 @@ def partition_bfs_job(spark: SparkSession, lines_path: str, seeds_path: str, out
     heads = g.head_vertices(adjacency)
     labelled = g.spread_labels(_links(adjacency), g.seeds_in(seeds, heads), rounds, rule="min",
                                state_dir=f"{out_dir}/state")
-    sizes = g.partition_sizes(labelled, unassigned_label=None)
-    write_count_lines(sizes.orderBy("label"), f"{out_dir}/sizes", "label", "size", style="tab")
-    return sizes
+    sizes = g.partition_sizes(labelled, unassigned_label=None).orderBy("label")
+    return _finish(spark, adjacency, sizes, f"{out_dir}/sizes", "tab")
 
 
 def partition_sticky_job(spark: SparkSession, lines_path: str, seeds_path: str, out_dir: str,
                          rounds: int = STICKY_ROUNDS) -> DataFrame:
     """Raw adjacency lines to ``(label,size)`` lines, unreached heads as -1.
     A seed id of -1 is rejected, as it would merge with the unreached."""
-    adjacency = _parsed_adjacency(spark, lines_path, out_dir)
     seeds = spark.read.parquet(seeds_path).select("vertex_id")
     if seeds.where(F.col("vertex_id") == -1).limit(1).count():
         raise ValueError("seed id -1 is reserved for unreached pages")
+    adjacency = _parsed_adjacency(spark, lines_path, out_dir)
     heads = g.head_vertices(adjacency)
     labelled = g.spread_labels(_links(adjacency), g.seeds_in(seeds, heads), rounds, rule="min",
                                state_dir=f"{out_dir}/state")
-    sizes = _sticky_sizes(heads, labelled)
-    write_count_lines(sizes.orderBy("label"), f"{out_dir}/sizes", "label", "size", style="tuple")
-    return sizes
+    sizes = _sticky_sizes(heads, labelled).orderBy("label")
+    return _finish(spark, adjacency, sizes, f"{out_dir}/sizes", "tuple")
 
 
 def partition_max_label_job(spark: SparkSession, lines_path: str, seeds_path: str, out_dir: str,
@@ -240,8 +251,7 @@ def partition_max_label_job(spark: SparkSession, lines_path: str, seeds_path: st
     vertices, labelled = _endpoint_max_labels(_links(adjacency), seeds, rounds)
     labels = g.vertex_labels(vertices, labelled, keep_reached_targets=False)
     sizes = g.partition_sizes(labels, unassigned_label=-1).orderBy("label")
-    write_count_lines(sizes, f"{out_dir}/sizes", "label", "size", style="space")
-    return sizes
+    return _finish(spark, adjacency, sizes, f"{out_dir}/sizes", "space")
 
 
 def partition_bfs_job_on_tables(spark: SparkSession, tables: str) -> DataFrame:
