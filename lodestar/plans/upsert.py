@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lodestar.functions.timeparts import utc_day
 from lodestar.operators.degree import in_degree
 from lodestar.sources.storage import create_marker, list_names, new_run_dir
 from lodestar.sources.tables import load_table
@@ -65,7 +66,7 @@ def stage_daily_counts(edges: DataFrame, staged_dir: str) -> list[str]:
     links and stored partitioned by batch: the UTC day of seen_at, or
     ``no-day`` for links without a time. Returns the batches in merge order,
     oldest day first and ``no-day`` last."""
-    batch = F.coalesce(F.date_format("seen_at", "yyyy-MM-dd"), F.lit(NULL_DAY_BATCH))
+    batch = F.coalesce(utc_day("seen_at").cast("string"), F.lit(NULL_DAY_BATCH))
     counts = edges.groupBy(batch.alias("batch"), F.col("dst").alias("id")).agg(F.count("*").alias("in_degree"))
     counts.write.mode("overwrite").partitionBy("batch").parquet(staged_dir)
     spark = counts.sparkSession

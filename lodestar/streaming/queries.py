@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lodestar.functions.geometry import nearest
+from lodestar.functions.timeparts import utc_day
 from lodestar.operators.clustering import collect_centroids, point_is_valid
 from lodestar.plans.lines import READ_ADJACENCY_SQL, READ_POINTS_SQL
 from lodestar.sources import lines as line_readers
@@ -62,7 +63,7 @@ def in_degree_daily(spark: SparkSession, edges_file: str, state_dir: str) -> Dat
     links = table_stream(spark, edges_file).where(F.col("seen_at").isNotNull()).withWatermark("seen_at", LATENESS)
     counts = (links.groupBy(F.window("seen_at", "1 day").alias("w"), F.col("dst").alias("id"))
               .agg(F.count("*").alias("in_degree"))
-              .select(F.to_date(F.col("w.start")).alias("day"), "id", "in_degree"))
+              .select(utc_day(F.col("w.start")).alias("day"), "id", "in_degree"))
     run_to_end(upsert_updates(counts, f"{state_dir}/updates", f"{state_dir}/checkpoints/daily"))
     return current_rows(spark, f"{state_dir}/updates", ["day", "id"], ["in_degree"])
 
@@ -100,7 +101,7 @@ def daily_cluster_counts(spark: SparkSession, points_file: str, centroids_file:
             .select("recorded_at", cid.alias("cid"), "x", "y")
             .groupBy(F.window("recorded_at", "1 day").alias("w"), "cid")
             .agg(F.count("*").alias("n"), F.sum("x").alias("sum_x"), F.sum("y").alias("sum_y"))
-            .select(F.to_date(F.col("w.start")).alias("day"), "cid", "n", "sum_x", "sum_y"))
+            .select(utc_day(F.col("w.start")).alias("day"), "cid", "n", "sum_x", "sum_y"))
     run_to_end(rejects, upsert_updates(sums, f"{state_dir}/updates", f"{state_dir}/checkpoints/daily"))
     table = current_rows(spark, f"{state_dir}/updates", ["day", "cid"], ["n", "sum_x", "sum_y"])
     return table.select("day", "cid", "n", (F.col("sum_x") / F.col("n")).alias("cx"),

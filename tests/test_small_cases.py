@@ -133,3 +133,36 @@ def test_spreading_resumes_from_stored_rounds(spark, small_tables, tmp_path):
     fresh = g.spread_labels(links, seeds, 8, state_dir=str(tmp_path / "fresh"))
     assert rounds_run[0] == 4
     assert _rows(resumed) == _rows(fresh)
+
+
+def test_report_line_formats(spark, small_tables, tmp_path):
+    adjacency_lines = ["1,3,4", "2,3,1", "3,5", "4,5,5", "5,6", "6,7", "7,8", "8,9", "9,10", "10,11", "11,12",
+                       "20,21", "21,20", "30", "31", "bad,line"]
+    lines_path = str(tmp_path / "adjacency_lines.parquet")
+    spark.createDataFrame([("a.txt", i + 1, s) for i, s in enumerate(adjacency_lines)],
+                          "file_name string, line_no bigint, line string").write.parquet(lines_path)
+    seeds_path = os.path.join(small_tables, "seed_vertices.parquet")
+
+    def text(folder):
+        return [r.value for r in spark.read.text(folder).collect()]
+
+    graph.partition_bfs_job(spark, lines_path, seeds_path, str(tmp_path / "bfs"))
+    assert sorted(text(str(tmp_path / "bfs" / "sizes"))) == ["1\t10", "2\t1"]
+    assert [r["line_no"] for r in spark.read.parquet(str(tmp_path / "bfs" / "rejects")).collect()] == [16]
+    graph.partition_sticky_job(spark, lines_path, seeds_path, str(tmp_path / "sticky"))
+    assert sorted(text(str(tmp_path / "sticky" / "sizes"))) == ["(-1,6)", "(1,8)", "(2,1)"]
+    graph.partition_max_label_job(spark, lines_path, seeds_path, str(tmp_path / "max"))
+    assert text(str(tmp_path / "max" / "sizes")) == ["-1 5", "1 2", "2 7"]
+    points = os.path.join(small_tables, "points.parquet")
+    cents = os.path.join(small_tables, "start_centroids.parquet")
+    clustering.kmeans_five_steps_job(spark, points, cents, str(tmp_path / "five"))
+    assert text(str(tmp_path / "five" / "centroids")) == [f"({5 / 3},1.0)", "(7.5,3.0)"]
+
+
+def test_sticky_job_rejects_reserved_seed(spark, tmp_path):
+    seeds = str(tmp_path / "seeds.parquet")
+    spark.createDataFrame([(-1, 1)], "vertex_id bigint, seed_rank int").write.parquet(seeds)
+    lines = str(tmp_path / "lines.parquet")
+    spark.createDataFrame([("a", 1, "1,2")], "file_name string, line_no bigint, line string").write.parquet(lines)
+    with pytest.raises(ValueError):
+        graph.partition_sticky_job(spark, lines, seeds, str(tmp_path / "out"))

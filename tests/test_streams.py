@@ -85,3 +85,15 @@ def test_upsert_rerun_counts_once(spark, tmp_path):
     assert upsert.merge_batch(spark, table, first, counts) is False
     final = upsert.in_degree_upsert(spark, edges, table)
     assert_same_rows(final, duck(tables_dir("sf0.001")), upsert.IN_DEGREE_UPSERT_SQL)
+
+
+def test_daily_counts_use_utc_days_in_any_session_zone(spark):
+    path = tables_dir("sf0.001")
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        rows = streams.in_degree_daily_from_tables(spark, path).collect()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert_same_rows(spark.createDataFrame(rows, "day date, id bigint, in_degree bigint"), duck(path),
+                     streams.IN_DEGREE_DAILY_SQL)
