@@ -15,7 +15,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lodestar.functions.timeparts import utc_day
-from lodestar.operators.degree import in_degree
 from lodestar.sources.storage import create_marker, list_names, new_run_dir
 from lodestar.sources.tables import load_table
 
