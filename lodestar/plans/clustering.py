@@ -234,7 +234,7 @@ def kmeans_step_job(spark: SparkSession, lines_path: str, centroids_path: str, o
     the new centroids as ``x,y`` lines under ``out_dir/centroids`` and the
     rejected lines under ``out_dir/rejects``. Fails on an empty centroid
     table. Returns (cid, cx, cy)."""
-    lines = spark.read.parquet(lines_path)
+    lines = line_readers.load_lines(spark, lines_path)
     start = collect_centroids(spark.read.parquet(centroids_path))
     line_readers.point_line_rejects(lines).write.mode("overwrite").parquet(f"{out_dir}/rejects")
     points = line_readers.read_points(lines).select("x", "y")

@@ -100,7 +100,7 @@ def in_degree_ranking_job(spark: SparkSession, lines_path: str, out_path: str) -
     """Raw ``src,dst`` lines to ``id,count`` lines: rows with a known source
     per target, stored in descending count order (ties by id, NULL first).
     Returns the stored rows, read back in that order."""
-    edges = line_readers.read_edges(spark.read.parquet(lines_path))
+    edges = line_readers.read_edges(line_readers.load_lines(spark, lines_path))
     ranked = d.order_by_degree(d.in_degree_known_source(edges))
     write_count_lines(ranked, out_path, "id", "in_degree", style="comma", ordered=True)
     return ranked
@@ -114,7 +114,7 @@ def in_degree_table_job(spark: SparkSession, lines_path: str, name: str, locatio
 
     After the overwrite the table's columns keep their names src and dst
     while holding the page and its count; the result names them."""
-    edges = line_readers.read_edges(spark.read.parquet(lines_path))
+    edges = line_readers.read_edges(line_readers.load_lines(spark, lines_path))
     load_edge_table(spark, name, edges, location)
     counts = spark.sql(f"SELECT dst, count(*) AS in_degree FROM {name} GROUP BY dst")
     overwrite_table_from_itself(spark, name, counts, stage_root=f"{location}_staging")

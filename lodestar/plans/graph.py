@@ -195,7 +195,7 @@ def partition_bfs_unbounded(spark: SparkSession, tables: str) -> DataFrame:
 def _parsed_adjacency(spark: SparkSession, lines_path: str, out_dir: str) -> DataFrame:
     """Valid adjacency lines, kept for the job's several passes (links,
     heads, sizes); invalid lines go to ``out_dir/rejects``."""
-    lines = spark.read.parquet(lines_path)
+    lines = line_readers.load_lines(spark, lines_path)
     line_readers.adjacency_line_rejects(lines).write.mode("overwrite").parquet(f"{out_dir}/rejects")
     return line_readers.read_adjacency(lines).select("vertex_id", "neighbors").persist(StorageLevel.MEMORY_AND_DISK)
 

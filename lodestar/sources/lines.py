@@ -86,6 +86,14 @@ def edge_line_faults(lines: DataFrame) -> DataFrame:
             .where(F.col("src").isNull() | F.col("dst").isNull()))
 
 
+def load_lines(spark: SparkSession, path: str) -> DataFrame:
+    """(file_name, line_no, line) rows from a Parquet line table (a path
+    ending in ``.parquet``) or from plain text files (any other path)."""
+    if path.rstrip("/").endswith(".parquet"):
+        return spark.read.parquet(path).select(*LINE_COLUMNS)
+    return read_text_lines(spark, path)
+
+
 def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
     """Plain text files as (file_name, line_no, line), line_no counted from 1
     within each file.

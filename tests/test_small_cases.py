@@ -166,3 +166,15 @@ def test_sticky_job_rejects_reserved_seed(spark, tmp_path):
     spark.createDataFrame([("a", 1, "1,2")], "file_name string, line_no bigint, line string").write.parquet(lines)
     with pytest.raises(ValueError):
         graph.partition_sticky_job(spark, lines, seeds, str(tmp_path / "out"))
+
+
+def test_jobs_read_plain_text(spark, small_tables, tmp_path):
+    folder = tmp_path / "points_text"
+    folder.mkdir()
+    # Made-up point lines, as a plain text file.
+    (folder / "points.txt").write_text("".join(f"{x},{y}\n" for x, y in POINTS) + "bad\n")
+    cents = os.path.join(small_tables, "start_centroids.parquet")
+    got = clustering.kmeans_step_job(spark, str(folder), cents, str(tmp_path / "out"))
+    assert _rows(got) == [(0, 1.0, 1.5), (1, 6.0, 2.0)]
+    rejects = spark.read.parquet(str(tmp_path / "out" / "rejects")).collect()
+    assert [(r["line_no"], r["line"]) for r in rejects] == [(6, "bad")]
