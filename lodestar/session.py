@@ -3,7 +3,8 @@
 Every job works on any SparkSession, but a few settings matter for speed and
 for exact results:
 
-- ``spark.sql.session.timeZone=UTC``: day buckets are UTC calendar days.
+- ``spark.sql.session.timeZone=UTC`` for readable timestamps; day buckets
+  are computed as UTC calendar days whatever the zone.
 - Adaptive query execution with skew-join splitting, so that a hub page that
   receives a large share of all links does not land in one task.
 - ``spark.sql.codegen.hugeMethodLimit=8000``: a stage whose fused
