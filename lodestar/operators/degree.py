@@ -56,6 +56,15 @@ def sort_within_partitions(degrees: DataFrame) -> DataFrame:
     return degrees.sortWithinPartitions(*degree_order())
 
 
+def out_degree(edges: DataFrame) -> DataFrame:
+    """(id, out_degree, targets): rows per non-null src, and its distinct
+    non-null targets. Both are two-phase aggregates, so a hub source that
+    links out very often is spread over many tasks."""
+    known = edges.where(F.col("src").isNotNull())
+    return (known.groupBy(F.col("src").alias("id"))
+            .agg(F.count("*").alias("out_degree"), F.countDistinct("dst").alias("targets")))
+
+
 def in_degree_distribution(edges: DataFrame) -> DataFrame:
     """(in_degree, pages): how many non-null dst values have each in-degree."""
     return (in_degree(edges.where(F.col("dst").isNotNull()))

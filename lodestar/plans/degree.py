@@ -38,6 +38,11 @@ def top_in_degree(spark: SparkSession, tables: str) -> DataFrame:
     return d.top_in_degree(_edges(spark, tables), 100)
 
 
+def out_degree(spark: SparkSession, tables: str) -> DataFrame:
+    """(id, out_degree, targets): links and distinct targets per source page."""
+    return d.out_degree(_edges(spark, tables))
+
+
 def in_degree_distribution(spark: SparkSession, tables: str) -> DataFrame:
     """(in_degree, pages): the number of pages with each in-degree."""
     return d.in_degree_distribution(_edges(spark, tables))
@@ -144,6 +149,9 @@ SELECT id, in_degree, CAST(rank AS INTEGER) AS rank FROM (
   SELECT id, in_degree, row_number() OVER (ORDER BY in_degree DESC, id ASC) AS rank
   FROM (SELECT dst AS id, count(*) AS in_degree FROM edges WHERE dst IS NOT NULL GROUP BY dst))
 WHERE rank <= 100"""
+OUT_DEGREE_SQL = """
+SELECT src AS id, count(*) AS out_degree, count(DISTINCT dst) AS targets FROM edges
+WHERE src IS NOT NULL GROUP BY src"""
 IN_DEGREE_DISTRIBUTION_SQL = """
 SELECT in_degree, count(*) AS pages
 FROM (SELECT dst, count(*) AS in_degree FROM edges WHERE dst IS NOT NULL GROUP BY dst)
