@@ -294,7 +294,7 @@ def kmeans_five_steps_job_on_tables(spark: SparkSession, tables: str) -> DataFra
                                  new_run_dir(spark, "kmeans-five-steps"))
 
 
-# Reference SQL (DuckDB) used by the tests; tables are views named after
+# Expected-result SQL (DuckDB) used by the tests; tables are views named after
 # the tables. Iterations are unrolled into one common table expression per
 # step.
 _VALID_POINTS = """valid AS MATERIALIZED (

@@ -137,7 +137,7 @@ def in_degree_table_job_on_tables(spark: SparkSession, tables: str) -> DataFrame
                                f"{new_run_dir(spark, 'in-degree-table')}/edge_table")
 
 
-# Reference SQL (DuckDB) used by the tests; tables are views named after
+# Expected-result SQL (DuckDB) used by the tests; tables are views named after
 # the tables.
 IN_DEGREE_SQL = "SELECT dst AS id, count(*) AS in_degree FROM edges GROUP BY dst"
 IN_DEGREE_KNOWN_SOURCE_SQL = "SELECT dst AS id, count(src) AS in_degree FROM edges GROUP BY dst"

@@ -269,7 +269,7 @@ def partition_max_label_job_on_tables(spark: SparkSession, tables: str) -> DataF
                                    table_path(tables, "seed_vertices"), new_run_dir(spark, "partition-max-label"))
 
 
-# Reference SQL (DuckDB) used by the tests; tables are views named after
+# Expected-result SQL (DuckDB) used by the tests; tables are views named after
 # the tables. Spreading is unrolled into one common table expression per
 # round: lab<r> holds every page labelled within r rounds.
 def _graph_chain(adjacency: str, rounds: int, rule: str, seeds_from: str, p: str = "") -> list[str]:
@@ -357,7 +357,7 @@ SELECT coalesce(ls.label, -1) AS src_label, coalesce(ld.label, -1) AS dst_label,
 FROM (SELECT vertex_id AS src, unnest(neighbors) AS dst FROM adjacency) k
 LEFT JOIN lab8 ls ON ls.vertex_id = k.src LEFT JOIN lab8 ld ON ld.vertex_id = k.dst
 GROUP BY 1, 2"""
-# The reference unrolls 40 rounds; the tests check that the deepest round
+# This SQL unrolls 40 rounds; the tests check that the deepest round
 # found is well below that.
 PARTITION_BFS_UNBOUNDED_SQL = _bfs(40) + """
 SELECT label, count(*) AS size, CAST(max(depth) AS INTEGER) AS max_depth FROM lab40 GROUP BY label"""

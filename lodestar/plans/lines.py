@@ -29,7 +29,7 @@ def adjacency_line_rejects(spark: SparkSession, tables: str) -> DataFrame:
     return line_readers.adjacency_line_rejects(load_table(spark, tables, "adjacency_lines"))
 
 
-# Reference SQL (DuckDB) used by the tests. Tables are views named after
+# Expected-result SQL (DuckDB) used by the tests. Tables are views named after
 # the tables; ASCII blanks are spelled with chr() to stay dialect-neutral.
 _BLANKS = "' ' || chr(9) || chr(13) || chr(10)"
 _DECIMAL = r"'[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?'"

@@ -137,7 +137,7 @@ def daily_cluster_counts_from_tables(spark: SparkSession, tables: str) -> DataFr
                                 new_run_dir(spark, "daily-cluster-counts"))
 
 
-# Reference SQL (DuckDB) used by the tests.
+# Expected-result SQL (DuckDB) used by the tests.
 STREAMING_IN_DEGREE_SQL = "SELECT dst AS id, count(*) AS in_degree FROM edges GROUP BY dst"
 IN_DEGREE_DAILY_SQL = """
 SELECT CAST(timezone('UTC', seen_at) AS DATE) AS day, dst AS id, count(*) AS in_degree FROM edges

@@ -1,4 +1,4 @@
-"""Every query with a reference SQL statement returns the same rows as
+"""Every query with an expected-result SQL statement returns the same rows as
 DuckDB running that SQL over the same tables."""
 
 import pytest

@@ -1,4 +1,4 @@
-"""Streaming queries and the upsert job: same rows as the reference SQL,
+"""Streaming queries and the upsert job: same rows as their expected-result SQL,
 and a stop followed by a restart neither loses nor repeats input."""
 
 import os
