@@ -357,8 +357,8 @@ SELECT coalesce(ls.label, -1) AS src_label, coalesce(ld.label, -1) AS dst_label,
 FROM (SELECT vertex_id AS src, unnest(neighbors) AS dst FROM adjacency) k
 LEFT JOIN lab8 ls ON ls.vertex_id = k.src LEFT JOIN lab8 ld ON ld.vertex_id = k.dst
 GROUP BY 1, 2"""
-# This SQL unrolls 40 rounds; the tests check that the deepest round
-# found is well below that.
+# This SQL unrolls 40 rounds; compared with the run to a fixed point it
+# differs as soon as some page lies deeper than that.
 PARTITION_BFS_UNBOUNDED_SQL = _bfs(40) + """
 SELECT label, count(*) AS size, CAST(max(depth) AS INTEGER) AS max_depth FROM lab40 GROUP BY label"""
 PARTITION_SIZES_COMPARE_SQL = "WITH " + ",\n".join(

@@ -1,4 +1,4 @@
-"""Comparison of Spark results with DuckDB reference SQL over the same tables."""
+"""Comparison of Spark results with DuckDB SQL of the expected result over the same tables."""
 
 import datetime
 import math
