@@ -105,24 +105,74 @@ def assigned_vertices(state: DataFrame, depth: int | None = None) -> DataFrame:
     return out.where(F.col("depth") == depth) if depth is not None else out
 
 
-def offer_labels(senders: DataFrame, links: DataFrame, rule: str = "min", broadcast: bool = False) -> DataFrame:
-    """Each sender (vertex_id, label) offers its label along its out-links;
-    per target the smallest (``min``) or largest (``max``) offer wins.
-    Offers are reduced inside each task before the shuffle. ``broadcast``
-    ships the senders to every task instead of shuffling the links; use it
-    only for a sender set of checked size."""
-    pick = F.min if rule == "min" else F.max
+def raw_offers(senders: DataFrame, links: DataFrame, broadcast: bool = False) -> DataFrame:
+    """(vertex_id, label) for every out-link of every sender (vertex_id,
+    label). ``broadcast`` ships the senders to every task instead of
+    shuffling the links; use it only for a sender set of checked size."""
     side = senders.withColumnRenamed("vertex_id", "src")
-    offers = (links.join(F.broadcast(side) if broadcast else side, "src")
-              .select(F.col("dst").alias("vertex_id"), "label"))
+    return (links.join(F.broadcast(side) if broadcast else side, "src")
+            .select(F.col("dst").alias("vertex_id"), "label"))
+
+
+def best_offer(offers: DataFrame, rule: str = "min") -> DataFrame:
+    """Per target, the smallest (``min``) or largest (``max``) offered
+    label. Offers are reduced inside each task before the shuffle, so a
+    popular target costs one row per task."""
+    pick = F.min if rule == "min" else F.max
     return offers.groupBy("vertex_id").agg(pick("label").alias("label"))
 
 
+def offer_labels(senders: DataFrame, links: DataFrame, rule: str = "min", broadcast: bool = False) -> DataFrame:
+    """Each sender offers its label along its out-links; per target the
+    smallest or largest offer wins."""
+    return best_offer(raw_offers(senders, links, broadcast), rule)
+
+
 def keep_unassigned(candidates: DataFrame, labelled: DataFrame) -> DataFrame:
     """Candidates whose vertex carries no label yet (an anti-join)."""
     return candidates.join(labelled.select("vertex_id"), "vertex_id", "left_anti")
 
 
+# A source holding more than 1 / (HUB_SPLIT x shuffle partitions) of all
+# links is a hub; there are at most HUB_SPLIT x partitions hubs.
+HUB_SPLIT = 8
+
+
+class _SplitLinks:
+    """The links split once into those of hub sources and the rest.
+
+    Joined by shuffling on ``src``, one hub source could hold a large share
+    of all links and land in one task. Split off, the hub links stay where
+    they are and meet the (few) hub senders by broadcast, while the rest,
+    with no source above 1 / (HUB_SPLIT x partitions) of the links, is
+    shuffled evenly."""
+
+    def __init__(self, links: DataFrame, state_dir: str, threshold: int | None = None):
+        spark = links.sparkSession
+        if threshold is None:
+            parts = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+            threshold = max(1, links.count() // (HUB_SPLIT * parts))
+        heavy = (links.groupBy("src").agg(F.count("*").alias("n"))
+                 .where(F.col("n") > threshold).select("src"))
+        path = f"{state_dir}/_hub_sources"
+        heavy.write.mode("overwrite").parquet(path)
+        self.hubs = spark.read.schema("src bigint").parquet(path)
+        self.hub_count = self.hubs.count()
+        self.hub_links = links.join(F.broadcast(self.hubs), "src", "left_semi").persist(StorageLevel.MEMORY_AND_DISK)
+        self.rest_links = links.join(F.broadcast(self.hubs), "src", "left_anti").persist(StorageLevel.MEMORY_AND_DISK)
+
+    def offers(self, senders: DataFrame) -> DataFrame:
+        hub_ids = self.hubs.withColumnRenamed("src", "vertex_id")
+        # At most hub_count rows: a bounded broadcast.
+        hub_senders = senders.join(F.broadcast(hub_ids), "vertex_id", "left_semi")
+        return (raw_offers(hub_senders, self.hub_links, broadcast=True)
+                .unionByName(raw_offers(senders, self.rest_links)))
+
+    def release(self) -> None:
+        self.hub_links.unpersist()
+        self.rest_links.unpersist()
+
+
 def _broadcast_rows(spark: SparkSession) -> int:
     threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold", "10485760")
     try:
@@ -134,7 +184,8 @@ def _broadcast_rows(spark: SparkSession) -> int:
 
 def spread_labels(edges: DataFrame, seeds: DataFrame, rounds: int | None, rule: str = "min",
                   state_dir: str | None = None,
-                  on_round: Callable[[int, int], None] | None = None) -> DataFrame:
+                  on_round: Callable[[int, int], None] | None = None,
+                  broadcast_rows: int | None = None, hub_threshold: int | None = None) -> DataFrame:
     """Labelled vertices after at most ``rounds`` rounds (None: until no
     vertex changes), as (vertex_id, label, depth).
 
@@ -145,12 +196,18 @@ def spread_labels(edges: DataFrame, seeds: DataFrame, rounds: int | None, rule:
     Each round's new vertices are stored under ``state_dir`` as
     ``depth=<r>``; together they are the state after round r. If
     ``state_dir`` already holds rounds, the run resumes after the last one.
+
+    A frontier of at most ``broadcast_rows`` rows (by default what fits the
+    session's broadcast threshold) is broadcast. A larger one is shuffled
+    with the links, after splitting off the links of hub sources (more than
+    ``hub_threshold`` links; by default 1 / (8 x shuffle partitions) of all
+    links), which are joined by broadcasting the few hub senders instead.
     """
     if rule not in ("min", "max"):
         raise ValueError("rule must be 'min' or 'max'")
     spark = edges.sparkSession
     state_dir = state_dir or new_run_dir(spark, "spread")
-    limit = _broadcast_rows(spark)
+    limit = _broadcast_rows(spark) if broadcast_rows is None else broadcast_rows
 
     links = edges.select("src", "dst").persist(StorageLevel.MEMORY_AND_DISK)
 
@@ -177,18 +234,25 @@ def spread_labels(edges: DataFrame, seeds: DataFrame, rounds: int | None, rule:
         done = 0
 
     frontier = read_round(done)
+    split = None
     r = done
     while frontier_rows > 0 and (rounds is None or r < rounds):
         r += 1
         labelled = spark.read.schema(_FRONTIER_SCHEMA).parquet(*[round_path(i) for i in range(r)])
-        offers = offer_labels(frontier, links, rule, broadcast=frontier_rows <= limit)
-        fresh = keep_unassigned(offers, labelled)
+        if frontier_rows <= limit:
+            offers = raw_offers(frontier, links, broadcast=True)
+        else:
+            split = split or _SplitLinks(links, state_dir, hub_threshold)
+            offers = split.offers(frontier)
+        fresh = keep_unassigned(best_offer(offers, rule), labelled)
         frontier_rows = write_counted(fresh, round_path(r))
         frontier = read_round(r)
         if on_round:
             on_round(r, frontier_rows)
 
     links.unpersist()
+    if split:
+        split.release()
     paths = [round_path(i) for i in range(r + 1)]
     return spark.read.option("basePath", state_dir).schema(STATE_SCHEMA).parquet(*paths)
 
