@@ -66,10 +66,3 @@ def remove_own_dir(spark: SparkSession, path: str) -> None:
     fs, hpath = _fs(spark, path)
     if fs.exists(hpath):
         fs.delete(hpath, True)
-
-
-def write_parquet(df, path: str):
-    """Write ``df`` to ``path`` (replacing it) and return the DataFrame that
-    reads it back: a durable cut of the lineage."""
-    df.write.mode("overwrite").parquet(path)
-    return df.sparkSession.read.parquet(path)

@@ -178,3 +178,18 @@ def test_jobs_read_plain_text(spark, small_tables, tmp_path):
     assert _rows(got) == [(0, 1.0, 1.5), (1, 6.0, 2.0)]
     rejects = spark.read.parquet(str(tmp_path / "out" / "rejects")).collect()
     assert [(r["line_no"], r["line"]) for r in rejects] == [(6, "bad")]
+
+
+def test_offer_and_frontier_operators(spark):
+    from lodestar.operators import graph as g
+    # Made-up state and links.
+    state = spark.createDataFrame([(1, 1, 0), (2, 2, 0), (3, 1, 1), (4, None, None)],
+                                  "vertex_id bigint, label bigint, depth int")
+    assert sorted(r["vertex_id"] for r in g.assigned_vertices(state).collect()) == [1, 2, 3]
+    assert [r["vertex_id"] for r in g.assigned_vertices(state, depth=1).collect()] == [3]
+    links = spark.createDataFrame([(1, 5), (2, 5), (2, 6), (3, 6)], "src bigint, dst bigint")
+    senders = g.assigned_vertices(state, depth=0).select("vertex_id", "label")
+    assert _rows(g.offer_labels(senders, links, "min")) == [(5, 1), (6, 2)]
+    assert _rows(g.offer_labels(senders, links, "max", broadcast=True)) == [(5, 2), (6, 2)]
+    labelled = state.where("label IS NOT NULL")
+    assert _rows(g.keep_unassigned(g.offer_labels(senders, links), labelled)) == [(5, 1), (6, 2)]
