@@ -28,7 +28,7 @@ from lodestar.sources import lines as line_readers
 from lodestar.sources.sinks import write_centroid_lines
 from lodestar.sources.storage import new_run_dir
 from lodestar.plans.lines import READ_POINTS_SQL
-from lodestar.sources.tables import load_table, table_path
+from lodestar.sources.tables import load_table, spread_small_input, table_path
 
 FIVE_STEPS = 5
 CONVERGENCE_EPSILON = 1e-6
@@ -43,11 +43,7 @@ def cached_points(df: DataFrame) -> DataFrame:
     """Persist points that several passes read. A scan with fewer
     partitions than task slots is spread out first, so that every pass uses
     the whole cluster."""
-    spark = df.sparkSession
-    slots = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < slots:
-        df = df.repartition(slots)
-    return df.persist(StorageLevel.MEMORY_AND_DISK)
+    return spread_small_input(df).persist(StorageLevel.MEMORY_AND_DISK)
 
 
 def valid_xy(spark: SparkSession, tables: str, *extra: str) -> DataFrame:

@@ -22,3 +22,11 @@ def table_path(base: str, name: str) -> str:
 def load_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     """Read table ``name`` from the folder ``base``."""
     return spark.read.parquet(table_path(base, name))
+
+
+def spread_small_input(df: DataFrame) -> DataFrame:
+    """``df`` spread over all task slots when its scan has fewer partitions
+    than slots (a small file is one split), so that row-wise work such as
+    parsing runs in parallel. Inputs with many splits are left as they are."""
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(slots) if df.rdd.getNumPartitions() < slots else df
