@@ -16,8 +16,9 @@ The write in step 4 keeps the plan of every round short and makes each round
 durable: a restarted job resumes after the last stored round. Each round is
 one Spark job; the frontier is counted by a metric observed during its
 write. A frontier small enough is broadcast, so the edges are scanned in
-place; otherwise both sides are shuffled and adaptive execution splits
-skewed keys.
+place; a larger one is shuffled with the edges, after the edges of hub
+sources have been split off and are met by broadcasting the few hub senders
+(see ``_SplitLinks``).
 
 Taking the min (or max) over frontier offers is exact: the seeds at least
 distance from v are exactly those at least distance from v's in-neighbours
