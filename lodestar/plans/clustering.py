@@ -276,16 +276,22 @@ def kmeans_five_steps_job(spark: SparkSession, points_path: str, centroids_path:
 
 
 def kmeans_step_job_on_tables(spark: SparkSession, tables: str) -> DataFrame:
+    """``kmeans_step_job`` over the tables in ``tables``, writing under a fresh folder
+    of the shared checkpoint folder."""
     return kmeans_step_job(spark, table_path(tables, "point_lines"), table_path(tables, "start_centroids"),
                            new_run_dir(spark, "kmeans-step"))
 
 
 def kmeans_step_partial_job_on_tables(spark: SparkSession, tables: str) -> DataFrame:
+    """``kmeans_step_partial_job`` over the tables in ``tables``, writing under a fresh folder
+    of the shared checkpoint folder."""
     return kmeans_step_partial_job(spark, table_path(tables, "points"), table_path(tables, "start_centroids"),
                                    new_run_dir(spark, "kmeans-step-partial"))
 
 
 def kmeans_five_steps_job_on_tables(spark: SparkSession, tables: str) -> DataFrame:
+    """``kmeans_five_steps_job`` over the tables in ``tables``, writing under a fresh folder
+    of the shared checkpoint folder."""
     return kmeans_five_steps_job(spark, table_path(tables, "points"), table_path(tables, "start_centroids"),
                                  new_run_dir(spark, "kmeans-five-steps"))
 

@@ -128,11 +128,15 @@ def in_degree_table_job(spark: SparkSession, lines_path: str, name: str, locatio
 
 
 def in_degree_ranking_job_on_tables(spark: SparkSession, tables: str) -> DataFrame:
+    """``in_degree_ranking_job`` over the tables in ``tables``, writing under a fresh folder
+    of the shared checkpoint folder."""
     return in_degree_ranking_job(spark, table_path(tables, "edge_lines"),
                                  f"{new_run_dir(spark, 'in-degree-ranking')}/ranking")
 
 
 def in_degree_table_job_on_tables(spark: SparkSession, tables: str) -> DataFrame:
+    """``in_degree_table_job`` over the tables in ``tables``, writing under a fresh folder
+    of the shared checkpoint folder."""
     return in_degree_table_job(spark, table_path(tables, "edge_lines"), "edge_table",
                                f"{new_run_dir(spark, 'in-degree-table')}/edge_table")
 

@@ -255,16 +255,22 @@ def partition_max_label_job(spark: SparkSession, lines_path: str, seeds_path: st
 
 
 def partition_bfs_job_on_tables(spark: SparkSession, tables: str) -> DataFrame:
+    """``partition_bfs_job`` over the tables in ``tables``, writing under a fresh folder
+    of the shared checkpoint folder."""
     return partition_bfs_job(spark, table_path(tables, "adjacency_lines"), table_path(tables, "seed_vertices"),
                              new_run_dir(spark, "partition-bfs"))
 
 
 def partition_sticky_job_on_tables(spark: SparkSession, tables: str) -> DataFrame:
+    """``partition_sticky_job`` over the tables in ``tables``, writing under a fresh folder
+    of the shared checkpoint folder."""
     return partition_sticky_job(spark, table_path(tables, "adjacency_lines"), table_path(tables, "seed_vertices"),
                                 new_run_dir(spark, "partition-sticky"))
 
 
 def partition_max_label_job_on_tables(spark: SparkSession, tables: str) -> DataFrame:
+    """``partition_max_label_job`` over the tables in ``tables``, writing under a fresh folder
+    of the shared checkpoint folder."""
     return partition_max_label_job(spark, table_path(tables, "adjacency_lines"),
                                    table_path(tables, "seed_vertices"), new_run_dir(spark, "partition-max-label"))
 

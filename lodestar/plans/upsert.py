@@ -83,6 +83,8 @@ def in_degree_upsert(spark: SparkSession, edges: DataFrame, table_dir: str) -> D
 
 
 def in_degree_upsert_from_tables(spark: SparkSession, tables: str) -> DataFrame:
+    """``in_degree_upsert`` over the tables in ``tables``, writing under a fresh folder
+    of the shared checkpoint folder."""
     return in_degree_upsert(spark, load_table(spark, tables, "edges"), new_run_dir(spark, "in-degree-upsert"))
 
 

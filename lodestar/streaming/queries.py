@@ -112,27 +112,39 @@ def daily_cluster_counts(spark: SparkSession, points_file: str, centroids_file:
 
 
 def ingest_point_stream_from_tables(spark: SparkSession, tables: str) -> DataFrame:
+    """``ingest_point_stream`` over the tables in ``tables``, writing under a fresh folder
+    of the shared checkpoint folder."""
     return ingest_point_stream(spark, table_path(tables, "point_lines"), new_run_dir(spark, "ingest-points"))
 
 
 def ingest_adjacency_stream_from_tables(spark: SparkSession, tables: str) -> DataFrame:
+    """``ingest_adjacency_stream`` over the tables in ``tables``, writing under a fresh folder
+    of the shared checkpoint folder."""
     return ingest_adjacency_stream(spark, table_path(tables, "adjacency_lines"), new_run_dir(spark, "ingest-adjacency"))
 
 
 def streaming_in_degree_from_tables(spark: SparkSession, tables: str) -> DataFrame:
+    """``streaming_in_degree`` over the tables in ``tables``, writing under a fresh folder
+    of the shared checkpoint folder."""
     return streaming_in_degree(spark, table_path(tables, "edges"), new_run_dir(spark, "streaming-in-degree"))
 
 
 def in_degree_daily_from_tables(spark: SparkSession, tables: str) -> DataFrame:
+    """``in_degree_daily`` over the tables in ``tables``, writing under a fresh folder
+    of the shared checkpoint folder."""
     return in_degree_daily(spark, table_path(tables, "edges"), new_run_dir(spark, "in-degree-daily"))
 
 
 def streaming_cluster_partials_from_tables(spark: SparkSession, tables: str) -> DataFrame:
+    """``streaming_cluster_partials`` over the tables in ``tables``, writing under a fresh folder
+    of the shared checkpoint folder."""
     return streaming_cluster_partials(spark, table_path(tables, "points"), table_path(tables, "start_centroids"),
                                       new_run_dir(spark, "streaming-cluster-partials"))
 
 
 def daily_cluster_counts_from_tables(spark: SparkSession, tables: str) -> DataFrame:
+    """``daily_cluster_counts`` over the tables in ``tables``, writing under a fresh folder
+    of the shared checkpoint folder."""
     return daily_cluster_counts(spark, table_path(tables, "points"), table_path(tables, "start_centroids"),
                                 new_run_dir(spark, "daily-cluster-counts"))
 
