@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from lodestar.functions.timeparts import utc_day
 from lodestar.operators.ranking import with_total_rank
 
 
@@ -65,6 +66,15 @@ def out_degree(edges: DataFrame) -> DataFrame:
             .agg(F.count("*").alias("out_degree"), F.countDistinct("dst").alias("targets")))
 
 
+def out_links_daily(edges: DataFrame) -> DataFrame:
+    """(day, id, out_links): links crawled per UTC day of seen_at and known
+    source page; rows without a source or a time are left out. Bursts show
+    as a page with far more links on one day than on others."""
+    known = edges.where(F.col("src").isNotNull() & F.col("seen_at").isNotNull())
+    return (known.groupBy(utc_day("seen_at").alias("day"), F.col("src").alias("id"))
+            .agg(F.count("*").alias("out_links")))
+
+
 def in_degree_distribution(edges: DataFrame) -> DataFrame:
     """(in_degree, pages): how many non-null dst values have each in-degree."""
     return (in_degree(edges.where(F.col("dst").isNotNull()))

@@ -43,6 +43,11 @@ def out_degree(spark: SparkSession, tables: str) -> DataFrame:
     return d.out_degree(_edges(spark, tables))
 
 
+def out_links_daily(spark: SparkSession, tables: str) -> DataFrame:
+    """(day, id, out_links): links per UTC day and source page."""
+    return d.out_links_daily(_edges(spark, tables))
+
+
 def in_degree_distribution(spark: SparkSession, tables: str) -> DataFrame:
     """(in_degree, pages): the number of pages with each in-degree."""
     return d.in_degree_distribution(_edges(spark, tables))
@@ -156,6 +161,9 @@ WHERE rank <= 100"""
 OUT_DEGREE_SQL = """
 SELECT src AS id, count(*) AS out_degree, count(DISTINCT dst) AS targets FROM edges
 WHERE src IS NOT NULL GROUP BY src"""
+OUT_LINKS_DAILY_SQL = """
+SELECT CAST(timezone('UTC', seen_at) AS DATE) AS day, src AS id, count(*) AS out_links FROM edges
+WHERE src IS NOT NULL AND seen_at IS NOT NULL GROUP BY 1, 2"""
 IN_DEGREE_DISTRIBUTION_SQL = """
 SELECT in_degree, count(*) AS pages
 FROM (SELECT dst, count(*) AS in_degree FROM edges WHERE dst IS NOT NULL GROUP BY dst)

@@ -48,6 +48,7 @@ CASES = [
     (degree.top_in_degree, degree.TOP_IN_DEGREE_SQL),
     (degree.in_degree_distribution, degree.IN_DEGREE_DISTRIBUTION_SQL),
     (degree.out_degree, degree.OUT_DEGREE_SQL),
+    (degree.out_links_daily, degree.OUT_LINKS_DAILY_SQL),
     (degree.in_degree_distinct_sources, degree.IN_DEGREE_DISTINCT_SOURCES_SQL),
     (degree.in_degree_sorted_within_partitions, degree.IN_DEGREE_SQL),
     (degree.distinct_edges, degree.DISTINCT_EDGES_SQL),
