@@ -57,10 +57,11 @@ def streaming_in_degree(spark: SparkSession, edges_file: str, state_dir: str) ->
     return current_rows(spark, f"{state_dir}/updates", ["id"], ["in_degree"])
 
 
-def in_degree_daily(spark: SparkSession, edges_file: str, state_dir: str) -> DataFrame:
+def in_degree_daily(spark: SparkSession, edges_file: str, state_dir: str,
+                    max_files_per_trigger: int | None = None) -> DataFrame:
     """Rows per UTC day of seen_at and target over a link stream; rows
     without seen_at are left out. Returns (day, id, in_degree)."""
-    links = table_stream(spark, edges_file).where(F.col("seen_at").isNotNull()).withWatermark("seen_at", LATENESS)
+    links = table_stream(spark, edges_file, max_files_per_trigger).where(F.col("seen_at").isNotNull()).withWatermark("seen_at", LATENESS)
     counts = (links.groupBy(F.window("seen_at", "1 day").alias("w"), F.col("dst").alias("id"))
               .agg(F.count("*").alias("in_degree"))
               .select(utc_day(F.col("w.start")).alias("day"), "id", "in_degree"))

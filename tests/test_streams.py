@@ -97,3 +97,17 @@ def test_daily_counts_use_utc_days_in_any_session_zone(spark):
         spark.conf.set("spark.sql.session.timeZone", zone)
     assert_same_rows(spark.createDataFrame(rows, "day date, id bigint, in_degree bigint"), duck(path),
                      streams.IN_DEGREE_DAILY_SQL)
+
+
+def test_daily_counts_over_several_micro_batches(spark, tmp_path):
+    source = os.path.join(tables_dir("sf0.001"), "edges.parquet")
+    incoming = tmp_path / "incoming"
+    incoming.mkdir()
+    for src, dst in _split_edges(spark, source, str(tmp_path), 3):
+        shutil.copy(src, dst.replace(str(tmp_path), str(incoming)))
+    # One file per trigger: the watermark moves between the three batches.
+    result = streams.in_degree_daily(spark, str(incoming / "edges.parquet"), str(tmp_path / "state"),
+                                     max_files_per_trigger=1)
+    batches = {p.name for p in (tmp_path / "state" / "updates").iterdir() if p.name.startswith("batch_id=")}
+    assert len(batches) >= 3
+    assert_same_rows(result, duck(tables_dir("sf0.001")), streams.IN_DEGREE_DAILY_SQL)
