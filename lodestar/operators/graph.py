@@ -33,6 +33,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
+from lodestar.operators.joins import skew_split_join
 from lodestar.sources.storage import new_run_dir, path_exists
 
 STATE_SCHEMA = "vertex_id bigint, label bigint, depth int"
@@ -278,16 +279,19 @@ def partition_sizes(labels: DataFrame, unassigned_label: int | None = -1) -> Dat
     return labels.groupBy(key.alias("label")).agg(F.count("*").alias("size"))
 
 
-def edge_cut(links: DataFrame, labels: DataFrame, unassigned_label: int = -1) -> DataFrame:
+def edge_cut(links: DataFrame, labels: DataFrame, unassigned_label: int = -1,
+             hot_threshold: int | None = None) -> DataFrame:
     """Links counted by the labels of their ends, (src_label, dst_label, links).
 
     Links are first counted per (src, dst), then labelled on the target side
     and counted per (src, dst_label): a popular target is reduced to a few
-    rows before the source side is joined."""
+    rows before the source side is joined. The target-side lookup keeps
+    popular targets out of the shuffle (``skew_split_join``); after the count
+    per (src, dst_label) a source has at most one row per label."""
     lab = labels.where(F.col("label").isNotNull()).select("vertex_id", "label")
     none = F.lit(unassigned_label).cast("bigint")
     pairs = links.groupBy("src", "dst").agg(F.count("*").alias("n"))
-    by_dst = (pairs.join(lab.withColumnRenamed("vertex_id", "dst"), "dst", "left")
+    by_dst = (skew_split_join(pairs, lab.withColumnRenamed("vertex_id", "dst"), "dst", "left", hot_threshold)
               .groupBy("src", F.coalesce("label", none).alias("dst_label"))
               .agg(F.sum("n").alias("n")))
     by_src = (by_dst.join(lab.withColumnRenamed("vertex_id", "src"), "src", "left")
