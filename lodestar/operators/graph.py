@@ -33,7 +33,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lodestar.operators.joins import skew_split_join
+from lodestar.operators.joins import hot_keys, skew_split_join
 from lodestar.sources.storage import new_run_dir, path_exists
 
 STATE_SCHEMA = "vertex_id bigint, label bigint, depth int"
@@ -135,40 +135,28 @@ def keep_unassigned(candidates: DataFrame, labelled: DataFrame) -> DataFrame:
     return candidates.join(labelled.select("vertex_id"), "vertex_id", "left_anti")
 
 
-# A source holding more than 1 / (HUB_SPLIT x shuffle partitions) of all
-# links is a hub; there are at most HUB_SPLIT x partitions hubs.
-HUB_SPLIT = 8
-
-
 class _SplitLinks:
     """The links split once into those of hub sources and the rest.
 
     Joined by shuffling on ``src``, one hub source could hold a large share
-    of all links and land in one task. Split off, the hub links stay where
-    they are and meet the (few) hub senders by broadcast, while the rest,
-    with no source above 1 / (HUB_SPLIT x partitions) of the links, is
-    shuffled evenly."""
-
-    def __init__(self, links: DataFrame, state_dir: str, threshold: int | None = None):
-        spark = links.sparkSession
-        if threshold is None:
-            parts = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
-            threshold = max(1, links.count() // (HUB_SPLIT * parts))
-        heavy = (links.groupBy("src").agg(F.count("*").alias("n"))
-                 .where(F.col("n") > threshold).select("src"))
-        path = f"{state_dir}/_hub_sources"
-        heavy.write.mode("overwrite").parquet(path)
-        self.hubs = spark.read.schema("src bigint").parquet(path)
-        self.hub_count = self.hubs.count()
-        self.hub_links = links.join(F.broadcast(self.hubs), "src", "left_semi").persist(StorageLevel.MEMORY_AND_DISK)
-        self.rest_links = links.join(F.broadcast(self.hubs), "src", "left_anti").persist(StorageLevel.MEMORY_AND_DISK)
+    of all links and land in one task. Split off (``hot_keys``: sources above
+    1 / (8 x shuffle partitions) of the links, a bounded set), the hub links
+    stay where they are and meet the few hub senders by broadcast, while the
+    rest, with no source above that share, is shuffled evenly."""
+
+    def __init__(self, links: DataFrame, threshold: int | None = None):
+        self.hubs = hot_keys(links, "src", threshold)
+        is_hub = F.col("src").isin(self.hubs)
+        self.hub_links = links.where(is_hub).persist(StorageLevel.MEMORY_AND_DISK)
+        self.rest_links = links.where(~is_hub).persist(StorageLevel.MEMORY_AND_DISK)
 
     def offers(self, senders: DataFrame) -> DataFrame:
-        hub_ids = self.hubs.withColumnRenamed("src", "vertex_id")
-        # At most hub_count rows: a bounded broadcast.
-        hub_senders = senders.join(F.broadcast(hub_ids), "vertex_id", "left_semi")
-        return (raw_offers(hub_senders, self.hub_links, broadcast=True)
-                .unionByName(raw_offers(senders, self.rest_links)))
+        rest = raw_offers(senders, self.rest_links)
+        if not self.hubs:
+            return rest
+        # At most one row per hub: a bounded broadcast.
+        hub_senders = senders.where(F.col("vertex_id").isin(self.hubs))
+        return raw_offers(hub_senders, self.hub_links, broadcast=True).unionByName(rest)
 
     def release(self) -> None:
         self.hub_links.unpersist()
@@ -244,7 +232,7 @@ def spread_labels(edges: DataFrame, seeds: DataFrame, rounds: int | None, rule:
         if frontier_rows <= limit:
             offers = raw_offers(frontier, links, broadcast=True)
         else:
-            split = split or _SplitLinks(links, state_dir, hub_threshold)
+            split = split or _SplitLinks(links, hub_threshold)
             offers = split.offers(frontier)
         fresh = keep_unassigned(best_offer(offers, rule), labelled)
         frontier_rows = write_counted(fresh, round_path(r))

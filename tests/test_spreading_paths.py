@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from lodestar.operators import graph as g
+from lodestar.operators.joins import hot_keys
 from lodestar.sources.tables import load_table
 from tests.conftest import tables_dir
 
@@ -25,5 +26,4 @@ def test_join_paths_agree(spark, tmp_path, rule):
         out = g.spread_labels(links, seeds, 8, rule=rule, state_dir=str(tmp_path / name.replace(" ", "_")), **options)
         results[name] = sorted(tuple(r) for r in out.collect())
     assert results["broadcast"] == results["shuffle"] == results["hub split"]
-    hubs = spark.read.parquet(str(tmp_path / "hub_split" / "_hub_sources")).count()
-    assert hubs > 0
+    assert hot_keys(links, "src", threshold=3)
