@@ -11,7 +11,9 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+_made_here: list[str] = []
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -27,7 +29,25 @@ def shared_root(spark: SparkSession) -> str:
 
 def new_run_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` under the shared root."""
-    return f"{shared_root(spark)}/lodestar/{job}-{uuid.uuid4().hex[:16]}"
+    _made_here.append(f"{shared_root(spark)}/lodestar/{job}-{uuid.uuid4().hex[:16]}")
+    return _made_here[-1]
+
+
+def remove_run_dirs(spark: SparkSession) -> int:
+    """Delete every folder that ``new_run_dir`` named in this process, once
+    the results read from them are no longer needed. Returns their number."""
+    count = len(_made_here)
+    while _made_here:
+        remove_own_dir(spark, _made_here.pop())
+    return count
+
+
+def stored(df: DataFrame, job: str) -> DataFrame:
+    """``df`` written once to a fresh shared folder and read back: later uses
+    neither repeat its work nor depend on any one executor."""
+    path = new_run_dir(df.sparkSession, job)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def _fs(spark: SparkSession, path: str):
