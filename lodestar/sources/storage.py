@@ -73,6 +73,14 @@ def create_marker(spark: SparkSession, path: str) -> None:
     fs.create(hpath, True).close()
 
 
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Write a small file that the driver made to shared storage."""
+    fs, hpath = _fs(spark, path)
+    out = fs.create(hpath, False)
+    out.write(bytearray(content))
+    out.close()
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """Names of the entries of ``folder`` (empty when it does not exist)."""
     fs, hpath = _fs(spark, folder)
