@@ -18,6 +18,7 @@ _IS_SPACE = np.zeros(256, dtype=bool)
 _IS_SPACE[[9, 10, 11, 12, 13, 32]] = True
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
+_CODES = np.where(_IS_SPACE, 0, _LOWER.astype(np.uint64) + np.uint64(1)).astype(np.uint64)
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -63,14 +64,15 @@ def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.n
     starts = np.flatnonzero(first)
     if not len(starts):
         return np.zeros(0, dtype=np.uint64), np.zeros(0, dtype=np.int64)
-    codes = _LOWER[data].astype(np.uint64) + np.uint64(1)
-    codes[~inside] = 0
     # Each word's bytes are weighted by powers of an odd base that start anew
     # at the word, so equal words hash alike wherever they stand.
-    at = np.arange(len(data))
-    place = at - np.maximum.accumulate(np.where(first, at, 0))
-    powers = np.cumprod(np.full(int(place.max()) + 1, BASE, dtype=np.uint64))
-    return mix(np.add.reduceat(codes * powers[place], starts)), np.searchsorted(offsets, starts, side="right") - 1
+    lengths = np.diff(np.append(starts, len(data)))
+    place = np.arange(len(data) - starts[0], dtype=np.int32) - np.repeat((starts - starts[0]).astype(np.int32), lengths)
+    powers = np.cumprod(np.full(int(lengths.max()), BASE, dtype=np.uint64))
+    weighted = powers[place]
+    weighted *= _CODES[data[starts[0]:]]
+    owner = np.repeat(np.arange(len(offsets) - 1), np.diff(np.searchsorted(starts, offsets)))
+    return mix(np.add.reduceat(weighted, starts - starts[0])), owner
 
 
 def shingle_sets(texts: pa.Array, size: int = SHINGLE_WORDS) -> tuple[np.ndarray, np.ndarray]:
@@ -93,10 +95,11 @@ def shingle_sets(texts: pa.Array, size: int = SHINGLE_WORDS) -> tuple[np.ndarray
         nxt = padded[i:i + len(words)]
         hashes = hashes * BASE + np.where(left > i, nxt, np.uint64(0))
     starts = (left >= size) | (np.arange(len(words)) == firsts[:-1][owner])
-    hashes, owner = mix(hashes[starts]), owner[starts]
-    order = np.lexsort((hashes, owner))
-    hashes, owner = hashes[order], owner[order]
+    hashes = mix(hashes[starts])
+    firsts = np.concatenate([[0], np.cumsum(np.bincount(owner[starts], minlength=n))])
+    for start, end in zip(firsts[:-1], firsts[1:]):
+        hashes[start:end].sort()
     new = np.ones(len(hashes), dtype=bool)
-    new[1:] = (hashes[1:] != hashes[:-1]) | (owner[1:] != owner[:-1])
-    hashes, owner = hashes[new], owner[new]
-    return hashes, np.concatenate([[0], np.cumsum(np.bincount(owner, minlength=n))])
+    new[1:] = hashes[1:] != hashes[:-1]
+    new[firsts[:-1][np.diff(firsts) > 0]] = True
+    return hashes[new], np.concatenate([[0], np.cumsum(new)])[firsts]
