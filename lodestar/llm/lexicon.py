@@ -180,9 +180,10 @@ def encode_and_decode(documents: DataFrame, tokenizer: str, most: int = LEXICON_
     A null text is encoded as an empty one: no ids and an empty decoded text.
     An empty table gives an empty result. Every other column is kept."""
     kept = documents.drop("tokens", "decoded")
+    names = kept.columns
 
     def attach(batch: pa.RecordBatch, ids: np.ndarray, offsets: np.ndarray, decoded: list[bytes]) -> dict:
-        return {**{name: batch.column(name) for name in kept.columns},
+        return {**{name: batch.column(name) for name in names},
                 "tokens": pa.ListArray.from_arrays(offsets.astype(np.int32), ids.astype(np.int32)),
                 "decoded": pa.array(decoded, pa.binary()).cast(pa.string())}
 
