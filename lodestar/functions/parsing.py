@@ -18,10 +18,10 @@ FIELD_BLANKS = " \t\r\n"
 ASCII_WHITESPACE = " \t\n\x0b\x0c\r"
 
 # A decimal integer with an optional sign.
-INTEGER_PATTERN = r"^[+-]?[0-9]+$"
+INTEGER_PATTERN = r"^[+-]?[0-9]+\z"
 # A decimal number: optional sign, digits with optional point and fraction
 # (or a point and a fraction), optional exponent.
-DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 
 def _col(c: Column | str) -> Column:
@@ -30,8 +30,8 @@ def _col(c: Column | str) -> Column:
 
 def drop_trailing_empty_fields(line: Column | str) -> Column:
     """The line without the commas that would only produce trailing empty
-    fields ("1,2,," becomes "1,2")."""
-    return F.regexp_replace(_col(line), ",+$", "")
+    fields ("1,2,," becomes "1,2"). A comma before a line break stays."""
+    return F.regexp_replace(_col(line), r",+\z", "")
 
 
 def trim_chars(field: Column | str, chars: str = FIELD_BLANKS) -> Column:

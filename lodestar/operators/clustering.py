@@ -18,10 +18,6 @@ from pyspark.sql import functions as F
 from lodestar.functions.geometry import Centroid, distances_to_all, nearest, nearest_with_squared
 from lodestar.functions.parsing import is_finite
 
-# A centroid set is shipped to every task with the projection; larger sets
-# call for a different method than comparing each point with all of them.
-MAX_CENTROIDS = 10_000
-
 CENTROID_SCHEMA = "cid bigint, cx double, cy double"
 
 
@@ -45,13 +41,10 @@ def point_rejects(points: DataFrame) -> DataFrame:
 def collect_centroids(centroids: DataFrame, x: str = "x", y: str = "y") -> list[Centroid]:
     """The k rows of a centroid table as a list ordered by cid.
 
-    Fails on an empty set (there is nothing to assign to) and on a set too
-    large to be a centroid list."""
-    rows = centroids.select("cid", x, y).limit(MAX_CENTROIDS + 1).collect()
+    Fails on an empty set: there is nothing to assign to."""
+    rows = centroids.select("cid", x, y).collect()
     if not rows:
         raise ValueError("the centroid table is empty")
-    if len(rows) > MAX_CENTROIDS:
-        raise ValueError(f"more than {MAX_CENTROIDS} centroids")
     if any(r[1] is None or r[2] is None for r in rows):
         raise ValueError("a centroid has a NULL coordinate")
     return sorted((int(r[0]), float(r[1]), float(r[2])) for r in rows)

@@ -27,6 +27,7 @@ that lie one round earlier.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable
 
 from pyspark import StorageLevel
@@ -34,7 +35,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lodestar.operators.joins import hot_keys, skew_split_join
-from lodestar.sources.storage import new_run_dir, path_exists
+from lodestar.sources.storage import new_run_dir, path_exists, read_bytes, write_bytes
 
 STATE_SCHEMA = "vertex_id bigint, label bigint, depth int"
 _FRONTIER_SCHEMA = "vertex_id bigint, label bigint"
@@ -148,7 +149,11 @@ class _SplitLinks:
         self.hubs = hot_keys(links, "src", threshold)
         is_hub = F.col("src").isin(self.hubs)
         self.hub_links = links.where(is_hub).persist(StorageLevel.MEMORY_AND_DISK)
-        self.rest_links = links.where(~is_hub).persist(StorageLevel.MEMORY_AND_DISK)
+        # Dealt by source once, as the join of every round needs them.
+        parts = int(links.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        self.rest_links = links.where(~is_hub).repartition(parts, "src").persist(StorageLevel.MEMORY_AND_DISK)
+
+        self.links = self.hub_links.unionByName(self.rest_links)
 
     def offers(self, senders: DataFrame) -> DataFrame:
         rest = raw_offers(senders, self.rest_links)
@@ -164,12 +169,23 @@ class _SplitLinks:
 
 
 def _broadcast_rows(spark: SparkSession) -> int:
-    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold", "10485760")
-    try:
-        limit = int(str(threshold).lower().rstrip("b"))
-    except ValueError:
-        limit = 10 * 1024 * 1024
-    return max(limit, 0) // _ROW_BYTES
+    threshold = str(spark.conf.get("spark.sql.autoBroadcastJoinThreshold")).strip().lower()
+    number, unit = re.fullmatch(r"(-?\d+)\s*([kmgtp]?)b?", threshold).groups()
+    return max(int(number) << (10 * " kmgtp".index(unit or " ")), 0) // _ROW_BYTES
+
+
+def _claim_state(state_dir: str, edges: DataFrame, seeds: DataFrame, rule: str) -> None:
+    """Note what the rounds under ``state_dir`` are of, or fail if they are of
+    another run. Rows count in any order."""
+    def mark(rows: DataFrame, *columns: str) -> str:
+        return str(tuple(rows.agg(F.count("*"), F.sum(F.xxhash64(*columns).cast("decimal(38,0)"))).first()))
+
+    spark, path = edges.sparkSession, f"{state_dir}/_input"
+    now = "\n".join([rule, mark(seeds.select("vertex_id").distinct(), "vertex_id"), mark(edges, "src", "dst")])
+    if not path_exists(spark, path):
+        write_bytes(spark, path, now.encode())
+    elif read_bytes(spark, path).decode() != now:
+        raise ValueError(f"{state_dir} holds rounds of other links, seeds or another rule")
 
 
 def spread_labels(edges: DataFrame, seeds: DataFrame, rounds: int | None, rule: str = "min",
@@ -185,7 +201,8 @@ def spread_labels(edges: DataFrame, seeds: DataFrame, rounds: int | None, rule:
 
     Each round's new vertices are stored under ``state_dir`` as
     ``depth=<r>``; together they are the state after round r. If
-    ``state_dir`` already holds rounds, the run resumes after the last one.
+    ``state_dir`` already holds rounds, the run resumes after the last one it
+    asks for. It fails if they were stored for other links, seeds or rule.
 
     A frontier of at most ``broadcast_rows`` rows (by default what fits the
     session's broadcast threshold) is broadcast. A larger one is shuffled
@@ -196,6 +213,8 @@ def spread_labels(edges: DataFrame, seeds: DataFrame, rounds: int | None, rule:
     if rule not in ("min", "max"):
         raise ValueError("rule must be 'min' or 'max'")
     spark = edges.sparkSession
+    if state_dir:
+        _claim_state(state_dir, edges, seeds, rule)
     state_dir = state_dir or new_run_dir(spark, "spread")
     limit = _broadcast_rows(spark) if broadcast_rows is None else broadcast_rows
 
@@ -214,7 +233,7 @@ def spread_labels(edges: DataFrame, seeds: DataFrame, rounds: int | None, rule:
         return int(seen.get["rows"])
 
     done = 0
-    while path_exists(spark, f"{round_path(done + 1)}/_SUCCESS"):
+    while (rounds is None or done < rounds) and path_exists(spark, f"{round_path(done + 1)}/_SUCCESS"):
         done += 1
     if path_exists(spark, f"{round_path(0)}/_SUCCESS"):
         frontier_rows = read_round(done).count()
@@ -237,6 +256,9 @@ def spread_labels(edges: DataFrame, seeds: DataFrame, rounds: int | None, rule:
         fresh = keep_unassigned(best_offer(offers, rule), labelled)
         frontier_rows = write_counted(fresh, round_path(r))
         frontier = read_round(r)
+        if split and links is not split.links:  # the split copy serves from now on
+            links.unpersist()
+            links = split.links
         if on_round:
             on_round(r, frontier_rows)
 

@@ -17,9 +17,8 @@ from lodestar.operators.degree import in_degree, known_links
 
 # Relative standard deviation of the HyperLogLog++ sketches.
 DISTINCT_RSD = 0.01
-SOURCES_RSD = 0.02
-# Targets with more than 1 / POPULAR_PAGES of all links get a sketch.
-POPULAR_PAGES = 100_000
+# Logarithm of the registers in a page's sketch of its sources.
+SOURCES_LG_K = 12
 # Quantile summaries keep rank errors below 1 / QUANTILE_ACCURACY of the count.
 QUANTILE_ACCURACY = 10_000
 
@@ -31,28 +30,12 @@ def approx_distinct_vertices(edges: DataFrame, rsd: float = DISTINCT_RSD) -> Dat
     return ends.agg(F.approx_count_distinct("v", rsd).cast("bigint").alias("vertices"))
 
 
-def approx_distinct_sources(edges: DataFrame, rsd: float = SOURCES_RSD,
-                            popular_pages: int = POPULAR_PAGES) -> DataFrame:
-    """(id, sources_estimate): distinct sources per target, estimated with a
-    HyperLogLog sketch for popular targets and counted exactly for the rest.
-
-    A sketch costs a fixed few kilobytes per target and task, far more than
-    the handful of (target, source) pairs of an ordinary page, but far less
-    than the pairs of a page that millions link to. Popular pages are those
-    with more than 1 / ``popular_pages`` of all links, so there are at most
-    ``popular_pages`` of them and their id list is broadcast."""
-    known = known_links(edges)
-    total = known.count()
-    threshold = max(1, total // max(1, popular_pages))
-    popular = (in_degree(known).where(F.col("in_degree") > threshold)
-               .select(F.col("id").alias("dst")))
-    hot = known.join(F.broadcast(popular), "dst", "left_semi")
-    rest = known.join(F.broadcast(popular), "dst", "left_anti")
-    sketched = (hot.groupBy(F.col("dst").alias("id"))
-                .agg(F.approx_count_distinct("src", rsd).cast("bigint").alias("sources_estimate")))
-    exact = (rest.groupBy(F.col("dst").alias("id"))
-             .agg(F.countDistinct("src").alias("sources_estimate")))
-    return sketched.unionByName(exact)
+def approx_distinct_sources(edges: DataFrame, lg_k: int = SOURCES_LG_K) -> DataFrame:
+    """(id, sources_estimate): distinct sources per target, by one sketch of
+    2^``lg_k`` registers at most for every target. A sketch holds few sources
+    exactly and in little space."""
+    return (known_links(edges).groupBy(F.col("dst").alias("id"))
+            .agg(F.hll_sketch_estimate(F.hll_sketch_agg("src", lg_k)).cast("bigint").alias("sources_estimate")))
 
 
 def approx_in_degree_quantiles(edges: DataFrame, qs: Sequence[float] = (0.5, 0.9, 0.99, 0.999),

@@ -58,7 +58,8 @@ def run_steps(points: DataFrame, start: Sequence[Centroid], max_steps: int,
     Without ``epsilon`` the loop stops early only when a step changes
     nothing, which leaves every later step unchanged too. With ``epsilon``
     it stops after the first step that drops no centroid and moves none by
-    more than ``epsilon``."""
+    more than ``epsilon``. Without valid points no centroid is left after the
+    first step, which ends the loop too."""
     history = [list(start)]
     costs: list[float] = []
     current = list(start)
@@ -67,6 +68,8 @@ def run_steps(points: DataFrame, start: Sequence[Centroid], max_steps: int,
         costs.append(sum(row[4] for row in stats))
         new = [(cid, cx, cy) for cid, cx, cy, _, _ in stats]
         history.append(new)
+        if not new:
+            break
         if epsilon is not None:
             old = {cid: (cx, cy) for cid, cx, cy in current}
             settled = len(new) == len(current) and all(
@@ -144,7 +147,7 @@ def kmeans_cost_per_step(spark: SparkSession, tables: str) -> DataFrame:
         history, costs = run_steps(points, start_centroids(spark, tables), FIVE_STEPS)
         if len(history) > len(costs):
             final = history[-1]
-            costs.append(costs[-1] if len(history) > 1 and history[-2] == final
+            costs.append(costs[-1] if not final or len(history) > 1 and history[-2] == final
                          else sum(r[4] for r in lloyd_statistics(points, final)))
     finally:
         points.unpersist()
@@ -163,7 +166,8 @@ def kmeans_reassignments_per_step(spark: SparkSession, tables: str) -> DataFrame
         history, _ = run_steps(points, start_centroids(spark, tables), FIVE_STEPS)
         while len(history) < FIVE_STEPS + 1:
             history.append(history[-1])
-        labels = [nearest(history[s])[0].alias(f"a{s}") for s in range(FIVE_STEPS + 1)]
+        labels = [(nearest(history[s])[0] if history[s] else F.lit(None).cast("bigint")).alias(f"a{s}")
+                  for s in range(FIVE_STEPS + 1)]
         moved = (points.select(*labels)
                  .agg(*[F.sum((F.col(f"a{s}") != F.col(f"a{s - 1}")).cast("long")).alias(f"m{s}")
                         for s in range(1, FIVE_STEPS + 1)])
@@ -203,10 +207,11 @@ def cluster_distance_quantiles(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def kmeans_fit_unseeded(spark: SparkSession, tables: str, k: int = 100, seed: int = 1,
-                        max_iter: int = 20) -> DataFrame:
+                        max_iter: int = 10_000) -> DataFrame:
     """(cid, cx, cy, n): k clusters fitted by Spark ML's k-means with
     k-means|| initialisation, which picks the starting centroids from the
-    data in a few distributed passes."""
+    data in a few distributed passes. It goes on until the centroids settle,
+    and fails if they do not within ``max_iter`` steps."""
     from pyspark.ml.clustering import KMeans
     from pyspark.ml.feature import VectorAssembler
 
@@ -215,6 +220,8 @@ def kmeans_fit_unseeded(spark: SparkSession, tables: str, k: int = 100, seed: in
     features = cached_points(features.select("features"))
     try:
         model = KMeans(k=k, seed=seed, maxIter=max_iter, initMode="k-means||").fit(features)
+        if model.summary.numIter >= max_iter:
+            raise RuntimeError(f"the centroids did not settle within {max_iter} steps")
         sizes = list(model.summary.clusterSizes)
     finally:
         features.unpersist()

@@ -112,8 +112,8 @@ def in_degree_ranking_job(spark: SparkSession, lines_path: str, out_path: str) -
     Returns the stored rows, read back in that order."""
     edges = line_readers.read_edges(line_readers.load_lines(spark, lines_path))
     ranked = d.order_by_degree(d.in_degree_known_source(edges))
-    write_count_lines(ranked, out_path, "id", "in_degree", style="comma", ordered=True)
-    return ranked
+    write_count_lines(ranked, out_path, "id", "in_degree", style="comma")
+    return d.order_by_degree(spark.read.schema("id bigint, in_degree bigint").csv(out_path))
 
 
 def in_degree_table_job(spark: SparkSession, lines_path: str, name: str, location: str) -> DataFrame:

@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lodestar.operators import graph as g
+from lodestar.operators.components import connected_components
 from lodestar.plans.lines import READ_ADJACENCY_SQL
 from lodestar.sources import lines as line_readers
 from lodestar.sources.sinks import write_count_lines
@@ -254,6 +255,43 @@ def partition_max_label_job(spark: SparkSession, lines_path: str, seeds_path: st
     return _finish(spark, adjacency, sizes, f"{out_dir}/sizes", "space")
 
 
+def partition_first_seeds_job(spark: SparkSession, lines_path: str, out_dir: str, seeds: int = 10,
+                              rounds: int = BFS_ROUNDS) -> DataFrame:
+    """``partition_bfs_job`` without a seed table: the first distinct heads of
+    the lines, by file name and line number, are the seeds."""
+    lines = line_readers.read_adjacency(line_readers.load_lines(spark, lines_path))
+    first = (lines.groupBy("vertex_id").agg(F.min(F.struct("file_name", "line_no")).alias("place"))
+             .orderBy("place").limit(seeds).select("vertex_id"))
+    first.write.mode("overwrite").parquet(f"{out_dir}/seeds")
+    return partition_bfs_job(spark, lines_path, f"{out_dir}/seeds", out_dir, rounds)
+
+
+def partition_first_seeds_job_on_tables(spark: SparkSession, tables: str) -> DataFrame:
+    """``partition_first_seeds_job`` over the tables in ``tables``, writing under a fresh
+    folder of the shared checkpoint folder."""
+    return partition_first_seeds_job(spark, table_path(tables, "adjacency_lines"), new_run_dir(spark, "first-seeds"))
+
+
+def partition_bfs_resumed(spark: SparkSession, tables: str, stop_after: int = 3) -> DataFrame:
+    """(label, size) of ``partition_bfs_job`` stopped after some rounds and run
+    again: the second run goes on from the stored rounds."""
+    out_dir = new_run_dir(spark, "partition-resumed")
+    paths = table_path(tables, "adjacency_lines"), table_path(tables, "seed_vertices"), out_dir
+    partition_bfs_job(spark, *paths, rounds=stop_after)
+    return partition_bfs_job(spark, *paths)
+
+
+def page_components(spark: SparkSession, tables: str) -> DataFrame:
+    """(vertex_id, component): each page with the smallest page that links reach
+    from it, followed in either direction."""
+    adjacency = _adjacency(spark, tables)
+    links = g.adjacency_to_edges(adjacency)
+    pages = g.head_vertices(adjacency).union(links.select("dst")).where("vertex_id IS NOT NULL").distinct()
+    components = connected_components(links.select(F.col("src").alias("a"), F.col("dst").alias("b")))
+    return (pages.join(components, F.col("vertex_id") == F.col("id"), "left")
+            .select("vertex_id", F.coalesce("component", "vertex_id").alias("component")))
+
+
 def partition_bfs_job_on_tables(spark: SparkSession, tables: str) -> DataFrame:
     """``partition_bfs_job`` over the tables in ``tables``, writing under a fresh folder
     of the shared checkpoint folder."""

@@ -26,12 +26,10 @@ def write_centroid_lines(centroids: DataFrame, path: str, style: str = "plain")
      .coalesce(1).write.mode("overwrite").text(path))
 
 
-def write_count_lines(counts: DataFrame, path: str, key: str, value: str, style: str = "tab",
-                      ordered: bool = False) -> None:
+def write_count_lines(counts: DataFrame, path: str, key: str, value: str, style: str = "tab") -> None:
     """Key and count per line: separated by a tab, comma or space, or as
-    ``(k,n)``. A NULL key is written as an empty field. When ``ordered``, the
-    rows are expected in their final order and the files keep it: part files
-    follow the range partitions of the sort."""
+    ``(k,n)``. A NULL key is written as an empty field. The part files keep the
+    order of sorted rows."""
     seps = {"tab": "\t", "comma": ",", "space": " "}
     k, n = _text(key), _text(value)
     if style == "tuple":

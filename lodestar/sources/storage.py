@@ -81,6 +81,11 @@ def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
     out.close()
 
 
+def read_bytes(spark: SparkSession, path: str) -> bytes:
+    """The content of a small file on shared storage."""
+    return bytes(spark.read.format("binaryFile").load(path).first()["content"])
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """Names of the entries of ``folder`` (empty when it does not exist)."""
     fs, hpath = _fs(spark, folder)

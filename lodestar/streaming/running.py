@@ -29,8 +29,8 @@ from lodestar.sources.storage import is_file
 
 def table_stream(spark: SparkSession, table_file: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """The Parquet table ``table_file`` (a file or folder named
-    ``<name>.parquet``) and any later file of that name pattern in its folder,
-    read as a stream with the table's own schema."""
+    ``<name>.parquet``) and any later file ``<name>-<number>.parquet`` in its
+    folder, read as a stream with the table's own schema."""
     folder, name = os.path.split(table_file.rstrip("/"))
     schema = spark.read.parquet(table_file).schema
     reader = spark.readStream.schema(schema)
@@ -38,7 +38,7 @@ def table_stream(spark: SparkSession, table_file: str, max_files_per_trigger: in
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     if name.endswith(".parquet") and is_file(spark, table_file):
         stem = name[: -len(".parquet")]
-        return reader.option("pathGlobFilter", f"{stem}*.parquet").parquet(folder)
+        return reader.option("pathGlobFilter", f"{stem}{{,[-.0-9]*}}.parquet").parquet(folder)
     return reader.parquet(table_file)
 
 

@@ -7,6 +7,8 @@ from lodestar.plans import clustering, degree
 from tests.conftest import tables_dir
 from tests.oracle import duck
 
+from lodestar.operators.sketches import approx_distinct_sources
+
 
 def test_distinct_vertices_within_five_percent(spark):
     path = tables_dir("sf0.01")
@@ -76,15 +78,8 @@ def test_unseeded_fit_beats_its_own_start(spark):
     assert sum(r["n"] for r in fit) == valid
 
 
-def test_distinct_sources_sketches_popular_pages_only(spark):
-    from lodestar.operators.sketches import approx_distinct_sources
-    from lodestar.sources.tables import load_table
-    path = tables_dir("sf0.01")
-    exact = dict(duck(path).execute(
-        "SELECT dst, count(DISTINCT src) FROM edges WHERE src IS NOT NULL AND dst IS NOT NULL GROUP BY dst").fetchall())
-    # With 100 popular pages at most, a handful of pages are sketched.
-    got = {r["id"]: r["sources_estimate"]
-           for r in approx_distinct_sources(load_table(spark, path, "edges"), popular_pages=100).collect()}
-    assert set(got) == set(exact)
-    assert sum(1 for k, v in got.items() if v != exact[k]) <= 100
-    assert all(abs(v - exact[k]) <= 0.2 * exact[k] for k, v in got.items())
+def test_distinct_sources_stay_close_for_many_small_pages(spark):
+    links = spark.range(90_000).selectExpr("id AS src", "id % 30000 AS dst")
+    got = approx_distinct_sources(links).collect()
+    assert len(got) == 30_000
+    assert all(r["sources_estimate"] == 3 for r in got)
