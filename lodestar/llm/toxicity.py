@@ -28,7 +28,8 @@ VOTERS = 512
 BEGINNINGS = (4, 5, 6, 7, 8)
 LONGEST_WORD = 16
 SAME_VOTES = 0.5  # correlation from which voters are discounted
-PRECISE = 0.75
+PRECISE = 0.85
+TRUSTED = 0.9  # expected accuracy of a voter before its votes are compared
 SURPRISE = 12.0  # least log-likelihood ratio of a lexicon entry; e^12 exceeds the words tried
 LEAST_SCORE = 0.7
 
@@ -91,18 +92,21 @@ def label_posteriors(votes: np.ndarray, prior: float, rounds: int = 15) -> np.nd
     Each round estimates how often every voter votes on toxic and on other
     texts, and how far voters still agree within the classes. A voter counts by
     the inverse of its correlation with all, so copies of a voter add nothing.
-    A voter that doesn't vote abstains, which speaks for neither class."""
+    A voter that doesn't vote abstains; only the silence of all is evidence."""
     votes = votes.astype(np.float64)
-    posterior = np.where(votes.any(axis=1), 0.9, 0.01)
+    silent, cast = ~votes.any(axis=1), votes.sum(axis=0)
+    posterior = np.where(silent, 0.01, TRUSTED)
     for _ in range(rounds):
         toxic, other = posterior.sum(), (1 - posterior).sum()
-        on_toxic = (posterior @ votes + 0.5) / (toxic + 1)
-        on_other = ((1 - posterior) @ votes + 0.05) / (other + 1)
+        # As many votes again, of the expected accuracy, keep rare voters from drifting.
+        on_toxic = (posterior @ votes + TRUSTED * cast + 0.5) / (2 * toxic + 1)
+        on_other = ((1 - posterior) @ votes + (1 - TRUSTED) * cast + 0.05) / (2 * other + 1)
+        silence = np.log((posterior @ silent + 0.5) / (toxic + 1)) - np.log(((1 - posterior) @ silent + 0.5) / (other + 1))
         left = votes - np.outer(posterior, on_toxic) - np.outer(1 - posterior, on_other)
         spread = np.sqrt((left ** 2).sum(axis=0)) + 1e-9
         correlation = np.clip((left.T @ left) / np.outer(spread, spread), 0, 1)
         weight = 1 / np.maximum((correlation * (correlation > SAME_VOTES)).sum(axis=1), 1)
-        logit = np.log(prior / (1 - prior)) + votes @ (weight * np.log(on_toxic / on_other))
+        logit = np.log(prior / (1 - prior)) + votes @ (weight * np.log(on_toxic / on_other)) + silent * silence
         posterior = 1 / (1 + np.exp(-np.clip(logit, -30, 30)))
     return posterior
 
