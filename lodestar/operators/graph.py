@@ -180,7 +180,7 @@ def _claim_state(state_dir: str, edges: DataFrame, seeds: DataFrame, rule: str)
     def mark(rows: DataFrame, *columns: str) -> str:
         return str(tuple(rows.agg(F.count("*"), F.sum(F.xxhash64(*columns).cast("decimal(38,0)"))).first()))
 
-    spark, path = edges.sparkSession, f"{state_dir}/_input"
+    spark, path = edges.sparkSession, f"{state_dir}/input"
     now = "\n".join([rule, mark(seeds.select("vertex_id").distinct(), "vertex_id"), mark(edges, "src", "dst")])
     if not path_exists(spark, path):
         write_bytes(spark, path, now.encode())
