@@ -68,10 +68,10 @@ def _best_pairs(ids: np.ndarray, cosine: np.ndarray, most: int, threshold: float
     return pa.table({"id": np.repeat(ids.ravel(), best.shape[2])[real], "other": others[real], "cosine": values[real]})
 
 
-def first_neighbours(vectors: DataFrame, most: int, threshold: float) -> DataFrame:
+def first_neighbours(vectors: DataFrame, most: int, threshold: float, seed: int = 0) -> DataFrame:
     """Starting lists: vectors are dealt into cells by the signs of random
     projections within their label, and compared inside these."""
-    planes = np.random.default_rng(0).standard_normal((16, 1 << 14))
+    planes = np.random.default_rng(seed).standard_normal((16, 1 << 14))
 
     def sides(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -157,8 +157,11 @@ def neighbour_links(vectors: DataFrame, threshold: float = THRESHOLD, most: int
     candidates = stored(first_neighbours(vectors, most, threshold), "vector-candidates")
     links = candidates.where(F.col("cosine") >= threshold)
     lists = stored(_nearest(candidates, most), "vector-lists")
-    for _ in range(MOST_ROUNDS):
-        candidates = stored(next_candidates(lists, vectors, most, threshold), "vector-candidates")
+    for step in range(1, MOST_ROUNDS + 1):
+        candidates = next_candidates(lists, vectors, most, threshold)
+        if step > 1:  # the audit missed links: cells of other projections bring in new neighbours
+            candidates = candidates.union(first_neighbours(vectors, most, threshold, seed=step))
+        candidates = stored(candidates, "vector-candidates")
         links = links.union(candidates.where(F.col("cosine") >= threshold))
         lists = stored(_nearest(lists.union(candidates), most), "vector-lists")
         if audit_recall(lists, vectors, most, threshold) >= RECALL:
