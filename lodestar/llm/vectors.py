@@ -1,11 +1,11 @@
-"""Near-duplicate embeddings by NN-descent.
-
-Every vector keeps a short list of its nearest known neighbours. A round
-compares the vectors that meet in one list: neighbours of a common neighbour
-are likely close. Rounds go on until an audit against brute force finds enough
-of the links. Links at or above the threshold join vectors into components; a
-component whose members' lists are full is compared within itself, in blocks,
-which enlarges the lists as far as they go.
+"""Near-duplicate embeddings by exhaustive cells and NN-descent.
+
+Equal vectors count as one. The vectors of a label are dealt into cells, and all
+pairs inside a cell are compared, so a label that fits into one cell is done. For
+larger labels every vector keeps a short list of its nearest known neighbours. A
+round compares the vectors that meet in one list: neighbours of a common neighbour
+are likely close. Rounds go on until an audit against brute force finds enough of
+the links.
 """
 
 from __future__ import annotations
@@ -27,6 +27,7 @@ MOST_ROUNDS = 8
 RECALL = 0.999
 AUDIT_VECTORS = 1000
 BLOCK = 1024
+CELL = 8 * BLOCK
 
 _CANDIDATES = "id long, other long, cosine double"
 
@@ -54,46 +55,59 @@ def _nearest(candidates: DataFrame, most: int) -> DataFrame:
             .withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= most).drop("rank"))
 
 
-def _best_pairs(ids: np.ndarray, cosine: np.ndarray, most: int, threshold: float) -> pa.Table:
+def _pairs(ids: np.ndarray, cosine: np.ndarray, most: int, threshold: float) -> pa.Table:
     """From cosines in groups (groups x members x members; -2: no pair): the
-    ``most`` nearest others of each member, and the smallest id linked with it,
-    which keeps a crowd of close vectors connected."""
+    ``most`` nearest others of each member, and with a null cosine the first
+    member that its links reach within the group, however many they are."""
     most = min(most, cosine.shape[2] - 1)
     best = np.argpartition(-cosine, most, axis=2)[:, :, :most] if most > 0 else np.zeros((*ids.shape, 0), dtype=np.int64)
-    hook = np.where(cosine >= threshold, ids[:, None, :], np.iinfo(np.int64).max).argmin(axis=2)
-    best = np.concatenate([best, hook[:, :, None]], axis=2)
     values = np.take_along_axis(cosine, best, axis=2).ravel()
     others = np.take_along_axis(np.broadcast_to(ids[:, None, :], cosine.shape), best, axis=2).ravel()
     real = values > -2
-    return pa.table({"id": np.repeat(ids.ravel(), best.shape[2])[real], "other": others[real], "cosine": values[real]})
 
-
-def first_neighbours(vectors: DataFrame, most: int, threshold: float, seed: int = 0) -> DataFrame:
-    """Starting lists: vectors are dealt into cells by the signs of random
-    projections within their label, and compared inside these."""
+    near, alone = cosine >= threshold, np.broadcast_to(np.arange(ids.shape[1]), ids.shape)
+    first, last = alone, None
+    while last is None or (first != last).any():
+        last = first
+        first = np.minimum(first, np.where(near, first[:, None, :], ids.shape[1]).min(axis=2))
+        first = np.take_along_axis(first, first, axis=1)
+    linked = first != alone
+    roots = np.take_along_axis(ids, first, axis=1)[linked]
+    return pa.table({"id": np.concatenate([np.repeat(ids.ravel(), best.shape[2])[real], ids[linked]]),
+                     "other": np.concatenate([others[real], roots]),
+                     "cosine": pa.concat_arrays([pa.array(values[real]), pa.nulls(len(roots), pa.float64())])})
+
+
+def compare_cells(vectors: DataFrame, most: int, threshold: float, cell: float = CELL, seed: int = 0) -> DataFrame:
+    """Compare all pairs inside each cell. Vectors are dealt into cells by the
+    signs of random projections within their label; a label of at most ``cell``
+    vectors is one cell, which needs no lists of neighbours."""
     planes = np.random.default_rng(seed).standard_normal((16, 1 << 14))
 
     def sides(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             unit = _unit(batch.column("vector"))
             bits = (unit @ planes[:, :unit.shape[1]].T > 0) @ (1 << np.arange(16))
-            yield pa.RecordBatch.from_pydict({"id": batch.column("id"), "sides": bits})
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(bits)], [*batch.schema.names, "sides"])
 
-    def compare(cell: pa.Table) -> pa.Table:
-        unit = _unit(cell.column("vector").combine_chunks())
+    def compare(group: pa.Table) -> pa.Table:
+        unit = _unit(group.column("vector").combine_chunks())
         cosine = unit @ unit.T
         np.fill_diagonal(cosine, -2)
-        return _best_pairs(cell.column("id").to_numpy()[None], cosine[None], most, threshold)
-
-    signs = vectors.select("id", "vector").mapInArrow(sides, "id long, sides long")
-    sizes = vectors.groupBy("label").agg(F.count("*").alias("n"))
-    # Each label gets as many cells as its size asks for; what is crowded even so
-    # is dealt on by hash, and the rounds find what that parts.
-    cells = F.pow(F.lit(2), F.least(F.ceil(F.log2(F.greatest(F.col("n") / BLOCK, F.lit(1)))), F.lit(16))).cast("long")
-    dealt = vectors.join(signs, "id").join(sizes, "label").withColumn("cell", F.pmod("sides", cells))
-    crowds = dealt.groupBy("label", "cell").agg(F.ceil(F.count("*") / (2 * BLOCK)).alias("parts"))
-    return (dealt.join(crowds, ["label", "cell"])
-            .groupBy("label", "cell", F.pmod(F.xxhash64("id"), "parts").alias("part"))
+        lists = most if group.column("cells")[0].as_py() > 1 else 0
+        return _pairs(group.column("id").to_numpy()[None], cosine[None], lists, threshold)
+
+    cells = F.pow(F.lit(2), F.least(F.ceil(F.log2(F.greatest(F.col("n") / cell, F.lit(1)))), F.lit(16))).cast("long")
+    sizes = vectors.groupBy("label").agg(F.count("*").alias("n")).select("label", cells.alias("cells"))
+    dealt = (vectors.select("id", "label", "vector").mapInArrow(sides, "id long, label int, vector array<float>, sides long")
+             .join(F.broadcast(sizes), "label").withColumn("cell", F.pmod("sides", "cells")))
+    parts = dealt.groupBy("label", "cell").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("parts"))
+    # Each two parts of a cell meet in one group, so that no pair is left out.
+    part = F.pmod(F.xxhash64("id"), "parts").cast("int")
+    facing = F.when(F.col("parts") == 1, F.array(F.lit(0))).otherwise(
+        F.array_except(F.sequence(F.lit(0), F.col("parts") - 1), F.array("part")))
+    return (dealt.join(parts, ["label", "cell"]).withColumn("part", part).withColumn("facing", F.explode(facing))
+            .groupBy("label", "cell", F.least("part", "facing").alias("i"), F.greatest("part", "facing").alias("j"))
             .applyInArrow(compare, _CANDIDATES))
 
 
@@ -118,7 +132,7 @@ def next_candidates(lists: DataFrame, vectors: DataFrame, most: int, threshold:
         members[group, place], points[group, place], there[group, place] = ids, unit, True
         cosine = points @ points.transpose(0, 2, 1)
         cosine[~(there[:, :, None] & there[:, None, :]) | np.eye(shape[1], dtype=bool)] = -2
-        return _best_pairs(members, cosine, 3, threshold)
+        return _pairs(members, cosine, 3, threshold)
 
     return meet.groupBy(F.pmod(F.xxhash64("at"), F.lit(bundles)).alias("bundle")).applyInArrow(compare, _CANDIDATES)
 
@@ -151,27 +165,35 @@ def audit_recall(lists: DataFrame, vectors: DataFrame, most: int, threshold: flo
     return held / wanted if wanted else 1.0
 
 
-def neighbour_links(vectors: DataFrame, threshold: float = THRESHOLD, most: int = NEIGHBOURS) -> DataFrame:
-    """(id, other) links at or above the threshold that NN-descent finds, enough
-    to connect close vectors; not every link within a crowd."""
-    candidates = stored(first_neighbours(vectors, most, threshold), "vector-candidates")
-    links = candidates.where(F.col("cosine") >= threshold)
-    lists = stored(_nearest(candidates, most), "vector-lists")
+def vector_components(vectors: DataFrame, threshold: float = THRESHOLD, most: int = NEIGHBOURS, cell: int = CELL) -> DataFrame:
+    """(id, component) of the vectors that have links."""
+    def joined(links: DataFrame) -> DataFrame:
+        return stored(connected_components(links.select(F.col("id").alias("a"), F.col("other").alias("b"))), "vector-components")
+
+    link = F.col("cosine").isNull()
+    known = stored(compare_cells(vectors, most, threshold, cell), "vector-candidates")
+    components = joined(known.where(link))
+    large = vectors.groupBy("label").count().where(F.col("count") > cell)
+    if large.isEmpty():
+        return components
+    searched = stored(vectors.join(F.broadcast(large), "label", "left_semi"), "vectors-searched")
+    links = components
+    lists = stored(_nearest(known.where(~link), most), "vector-lists")
     for step in range(1, MOST_ROUNDS + 1):
-        candidates = next_candidates(lists, vectors, most, threshold)
+        found = next_candidates(lists, searched, most, threshold)
         if step > 1:  # the audit missed links: cells of other projections bring in new neighbours
-            candidates = candidates.union(first_neighbours(vectors, most, threshold, seed=step))
-        candidates = stored(candidates, "vector-candidates")
-        links = links.union(candidates.where(F.col("cosine") >= threshold))
-        lists = stored(_nearest(lists.union(candidates), most), "vector-lists")
-        if audit_recall(lists, vectors, most, threshold) >= RECALL:
+            found = found.union(compare_cells(searched, most, threshold, cell, seed=step))
+        found = stored(found, "vector-candidates")
+        links = links.union(found.where(link).select("id", "other"))
+        lists = stored(_nearest(lists.union(found.where(~link)), most), "vector-lists")
+        if audit_recall(lists, searched, most, threshold) >= RECALL:
             break
-    return links.select("id", "other")
+    return joined(links.toDF("id", "other"))
 
 
 def count_links(members: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
-    """(id, n_links) of (id, component, vector) rows: all links inside each
-    component. Small components are compared many at a time; a large one is cut
+    """(id, n_links) of (id, component, copies, vector) rows: all links with the
+    copies of others inside each component. Small components are compared many at a time; a large one is cut
     into blocks, and each pair of blocks is a task of its own."""
     sizes = members.groupBy("component").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
     bundles = max(1, members.count() // BLOCK)
@@ -179,14 +201,14 @@ def count_links(members: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     each = F.sequence(F.lit(0), F.col("blocks") - 1)
     small = F.col("blocks") == 1
     # A row stands on the left of one row of block pairs and on the right of one column.
-    tiles = (rows.where(small).select("id", "component", "vector", F.lit(0).alias("side"), F.lit(0).alias("i"), F.lit(0).alias("j"))
-             .union(rows.where(~small).select("id", "component", "vector", F.lit(1), "block", F.explode(each)))
-             .union(rows.where(~small).select("id", "component", "vector", F.lit(2), F.explode(each), "block")))
+    tiles = (rows.where(small).select("id", "component", "copies", "vector", F.lit(0).alias("side"), F.lit(0).alias("i"), F.lit(0).alias("j"))
+             .union(rows.where(~small).select("id", "component", "copies", "vector", F.lit(1), "block", F.explode(each)))
+             .union(rows.where(~small).select("id", "component", "copies", "vector", F.lit(2), F.explode(each), "block")))
     key = F.when(F.col("side") == 0, F.pmod(F.xxhash64("component"), F.lit(bundles))).otherwise(F.col("component"))
 
     def count(tile: pa.Table) -> pa.Table:
         tile = tile.sort_by("component")
-        side, component, ids = (tile.column(c).to_numpy() for c in ("side", "component", "id"))
+        side, component, ids, copies = (tile.column(c).to_numpy() for c in ("side", "component", "id", "copies"))
         unit = _unit(tile.column("vector").combine_chunks())
         found = np.zeros(len(ids), dtype=np.int64)
         cuts = np.flatnonzero(np.diff(component)) + 1
@@ -194,14 +216,15 @@ def count_links(members: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
             part = np.arange(start, end)
             left, right = part[side[part] != 2], part[side[part] != 1]
             near = unit[left] @ unit[right].T >= threshold
-            found[left] += (near & (ids[left][:, None] != ids[right])).sum(axis=1)
+            found[left] += (near & (ids[left][:, None] != ids[right])) @ copies[right]
         return pa.table({"id": ids, "n_links": found})
 
     return (tiles.groupBy(key.alias("key"), (F.col("side") > 0).alias("large"), "i", "j").applyInArrow(count, "id long, n_links long")
             .groupBy("id").agg(F.sum("n_links").alias("n_links")))
 
 
-def near_duplicate_vectors(embeddings: DataFrame, threshold: float = THRESHOLD, most: int = NEIGHBOURS) -> DataFrame:
+def near_duplicate_vectors(embeddings: DataFrame, threshold: float = THRESHOLD, most: int = NEIGHBOURS,
+                           cell: int = CELL) -> DataFrame:
     """(vec_id, n_links, component_id, kept) for each (vec_id, label, embedding) row.
 
     Vectors with equal labels link when their cosine, in double precision, is at
@@ -209,11 +232,16 @@ def near_duplicate_vectors(embeddings: DataFrame, threshold: float = THRESHOLD,
     it is null, empty, zero or holds a null or non-finite component. Repeated
     rows of one vec_id count as one vector. Other columns are ignored, and an
     empty table gives an empty result."""
-    vectors = stored(usable_vectors(embeddings).dropDuplicates(["id"]), "vectors")
-    components = stored(connected_components(neighbour_links(vectors, threshold, most)
-                                             .select(F.col("id").alias("a"), F.col("other").alias("b"))), "vector-components")
-    counts = count_links(vectors.join(components, "id").select("id", "component", "vector"), threshold)
-    found = components.join(counts, "id")
+    rows = stored(usable_vectors(embeddings).dropDuplicates(["id"]), "vectors")
+    vectors = stored(rows.groupBy("label", "vector").agg(F.min("id").alias("id"), F.count("*").alias("copies")), "vectors-distinct")
+    components = vector_components(vectors, threshold, most, cell)
+    counts = count_links(vectors.join(components, "id").select("id", "component", "copies", "vector"), threshold)
+    placed = (vectors.join(components, "id", "left").join(counts, "id", "left")
+              .select("id", "label", "vector", F.coalesce("component", "id").alias("component"),
+                      (F.coalesce("n_links", F.lit(0)) + F.col("copies") - 1).alias("n_links"), "copies"))
+    # Only vectors with copies have to be met by value.
+    found = (placed.where("copies = 1").select("id", "component", "n_links")
+             .union(rows.join(placed.where("copies > 1").drop("id"), ["label", "vector"]).select("id", "component", "n_links")))
     component = F.coalesce("component", "vec_id")
     return (embeddings.select("vec_id").join(found, F.col("vec_id") == F.col("id"), "left")
             .select("vec_id", F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"), component.alias("component_id"),
