@@ -2,10 +2,11 @@
 
 Equal vectors count as one. The vectors of a label are dealt into cells, and all
 pairs inside a cell are compared, so a label that fits into one cell is done. For
-larger labels every vector keeps a short list of its nearest known neighbours. A
-round compares the vectors that meet in one list: neighbours of a common neighbour
-are likely close. Rounds go on until an audit against brute force finds enough of
-the links.
+larger labels every vector keeps short lists of its nearest known neighbours,
+inside and outside its component. A round compares the vectors that meet in one
+list: neighbours of a common neighbour are likely close. Rounds go on until they
+join nothing more and a sample compared with all vectors has no link between two
+components; a search that does not get there compares all pairs instead.
 """
 
 from __future__ import annotations
@@ -24,7 +25,6 @@ from lodestar.sources.tables import load_table
 THRESHOLD = 0.98
 NEIGHBOURS = 12
 MOST_ROUNDS = 8
-RECALL = 0.999
 AUDIT_VECTORS = 1000
 BLOCK = 1024
 CELL = 8 * BLOCK
@@ -49,10 +49,10 @@ def usable_vectors(embeddings: DataFrame) -> DataFrame:
 
 
 def _nearest(candidates: DataFrame, most: int) -> DataFrame:
-    """The ``most`` nearest distinct neighbours of each vector."""
-    best = Window.partitionBy("id").orderBy(F.desc("cosine"), "other")
-    return (candidates.groupBy("id", "other").agg(F.max("cosine").alias("cosine"))
-            .withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= most).drop("rank"))
+    """The ``most`` nearest neighbours of each vector inside its component, and
+    as many outside."""
+    best = Window.partitionBy("id", "outside").orderBy(F.desc("cosine"), "other")
+    return candidates.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= most).drop("rank")
 
 
 def _pairs(ids: np.ndarray, cosine: np.ndarray, most: int, threshold: float) -> pa.Table:
@@ -114,7 +114,7 @@ def compare_cells(vectors: DataFrame, most: int, threshold: float, cell: float =
 def next_candidates(lists: DataFrame, vectors: DataFrame, most: int, threshold: float) -> DataFrame:
     """Compare the vectors that meet in one list: a vector, its neighbours and
     the nearest of those that name it as theirs."""
-    named = lists.select(F.col("other").alias("id"), F.col("id").alias("other"), "cosine")
+    named = lists.select(F.col("other").alias("id"), F.col("id").alias("other"), "cosine", "outside")
     meet = (lists.select("id", "other").union(_nearest(named, most).select("id", "other"))
             .union(lists.select("id", F.col("id").alias("other"))).distinct()
             .withColumnsRenamed({"id": "at", "other": "id"}).join(vectors.select("id", "vector"), "id"))
@@ -137,32 +137,26 @@ def next_candidates(lists: DataFrame, vectors: DataFrame, most: int, threshold:
     return meet.groupBy(F.pmod(F.xxhash64("at"), F.lit(bundles)).alias("bundle")).applyInArrow(compare, _CANDIDATES)
 
 
-def audit_recall(lists: DataFrame, vectors: DataFrame, most: int, threshold: float, sample: int = AUDIT_VECTORS) -> float:
-    """Share of the links (at most ``most`` a vector) that the lists hold, over
-    about ``sample`` vectors that are compared with all others of their label."""
-    keep = min(1.0, sample / max(1, vectors.count()))
-    chosen = vectors.where(F.pmod(F.xxhash64(F.lit("audit"), "id"), F.lit(1_000_000)) < int(keep * 1e6))
-    asked = chosen.toArrow()
+def parted_links(vectors: DataFrame, components: DataFrame, threshold: float, sample: int = AUDIT_VECTORS) -> int:
+    """Number of links between two components, over about ``sample`` vectors that
+    are compared with all others of their label."""
+    share = min(1.0, sample / max(1, vectors.count()))
+    placed = vectors.join(components, "id", "left").select("id", "label", "vector", F.coalesce("component", "id").alias("component"))
+    asked = placed.where(F.pmod(F.xxhash64(F.lit("audit"), "id"), F.lit(1_000_000)) < int(share * 1e6)).toArrow()
     if not len(asked):
-        return 1.0
+        return 0
     shared = vectors.sparkSession.sparkContext.broadcast(asked)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         queries = _unit(shared.value.column("vector").combine_chunks())
-        labels, ids = shared.value.column("label").to_numpy(), shared.value.column("id").to_numpy()
-        links = np.zeros(len(ids), dtype=np.int64)
+        labels, own = (shared.value.column(c).to_numpy() for c in ("label", "component"))
         for batch in batches:
             near = queries @ _unit(batch.column("vector")).T >= threshold
             near &= labels[:, None] == batch.column("label").to_numpy(zero_copy_only=False)
-            near &= ids[:, None] != batch.column("id").to_numpy()
-            links += near.sum(axis=1)
-        yield pa.RecordBatch.from_pydict({"id": ids, "links": links})
+            near &= own[:, None] != batch.column("component").to_numpy()
+            yield pa.RecordBatch.from_pydict({"parted": [int(near.sum())]})
 
-    true = vectors.select("id", "label", "vector").mapInArrow(count, "id long, links long").groupBy("id").agg(F.sum("links").alias("links"))
-    found = lists.where(F.col("cosine") >= threshold).groupBy("id").agg(F.count("*").alias("found"))
-    wanted, held = (true.join(found, "id", "left")
-                    .agg(F.sum(F.least("links", F.lit(most))), F.sum(F.least(F.coalesce("found", F.lit(0)), "links"))).first())
-    return held / wanted if wanted else 1.0
+    return placed.mapInArrow(count, "parted long").agg(F.coalesce(F.sum("parted"), F.lit(0))).first()[0]
 
 
 def vector_components(vectors: DataFrame, threshold: float = THRESHOLD, most: int = NEIGHBOURS, cell: int = CELL) -> DataFrame:
@@ -177,18 +171,24 @@ def vector_components(vectors: DataFrame, threshold: float = THRESHOLD, most: in
     if large.isEmpty():
         return components
     searched = stored(vectors.join(F.broadcast(large), "label", "left_semi"), "vectors-searched")
-    links = components
-    lists = stored(_nearest(known.where(~link), most), "vector-lists")
+    known, joins = known.where(~link), None
     for step in range(1, MOST_ROUNDS + 1):
+        own, others = components.toDF("id", "own"), components.toDF("other", "others")
+        outside = F.coalesce("own", "id") != F.coalesce("others", "other")
+        lists = stored(_nearest(known.groupBy("id", "other").agg(F.max("cosine").alias("cosine"))
+                                .join(own, "id", "left").join(others, "other", "left")
+                                .select("id", "other", "cosine", outside.alias("outside")), most), "vector-lists")
         found = next_candidates(lists, searched, most, threshold)
-        if step > 1:  # the audit missed links: cells of other projections bring in new neighbours
+        if step > 1:  # cells of other projections bring in new neighbours
             found = found.union(compare_cells(searched, most, threshold, cell, seed=step))
         found = stored(found, "vector-candidates")
-        links = links.union(found.where(link).select("id", "other"))
-        lists = stored(_nearest(lists.union(found.where(~link)), most), "vector-lists")
-        if audit_recall(lists, searched, most, threshold) >= RECALL:
-            break
-    return joined(links.toDF("id", "other"))
+        components = joined(found.where(link).select("id", "other").union(components))
+        known = lists.select("id", "other", "cosine").union(found.where(~link))
+        before, joins = joins, components.where("id <> component").count()
+        if joins == before and not parted_links(searched, components, threshold):
+            return components
+    everything = compare_cells(searched, 0, threshold, float("inf"))
+    return joined(everything.select("id", "other").union(components))
 
 
 def count_links(members: DataFrame, threshold: float = THRESHOLD) -> DataFrame:

@@ -1,5 +1,9 @@
 """Near-duplicate vectors, against all pairs on small invented rows."""
 
+import numpy as np
+import pytest
+
+from lodestar.llm import vectors
 from lodestar.llm.vectors import near_duplicate_vectors
 
 SCHEMA = "vec_id long, embedding array<float>, label int"
@@ -11,7 +15,38 @@ def found(spark, points, **options):
     return {r["vec_id"]: (r["component_id"], r["n_links"], r["kept"]) for r in result}
 
 
+def all_pairs(points):
+    unit = np.asarray(points, dtype=np.float32).astype(float)
+    unit /= np.linalg.norm(unit, axis=1, keepdims=True)
+    near = unit @ unit.T >= 0.98
+    first = np.arange(len(unit))
+    while (nearer := np.where(near, first, len(unit)).min(axis=1)).tolist() != first.tolist():
+        first = nearer
+    return {i: (int(first[i]), int(near[i].sum()) - 1, bool(first[i] == i)) for i in range(len(unit))}
+
+
+def two_crowds():
+    """Two crowds of 40 vectors in turn, joined by one pair only: the last two."""
+    angles = np.stack([np.linspace(0, 0.1, 40), np.linspace(0.4, 0.3, 40)], axis=1).ravel()
+    return np.stack([np.cos(angles), np.sin(angles)], axis=1)
+
+
 def test_many_equal_vectors_are_one_group(spark):
     got = found(spark, [[1, 2, 3]] * 5000 + [[3, -2, 1]])
     assert {got[i] for i in range(1, 5000)} == {(0, 4999, False)}
     assert got[0] == (0, 4999, True) and got[5000] == (5000, 0, True)
+
+
+def test_crowds_joined_by_one_pair(spark):
+    points = two_crowds()
+    assert found(spark, points) == all_pairs(points)
+    assert {component for component, _, _ in found(spark, points).values()} == {0}
+
+
+@pytest.mark.parametrize("rounds", [0, 8])
+def test_labels_larger_than_a_cell(spark, monkeypatch, rounds):
+    monkeypatch.setattr(vectors, "MOST_ROUNDS", rounds)
+    rng = np.random.default_rng(4)
+    centres = rng.standard_normal((40, 8))
+    points = centres[rng.integers(0, 40, 600)] + rng.standard_normal((600, 8)) * 0.12
+    assert found(spark, points, cell=100) == all_pairs(points)
