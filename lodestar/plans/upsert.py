@@ -4,13 +4,21 @@ The table lives in versions under one folder: ``v=<n>`` holds the whole
 table after n merges. A ledger (``_ledger``) records each merged batch with
 the version it produced, as one empty marker file per batch; a batch is merged by a full outer join of the
 current version with the batch's per-target counts (NULL targets match each
-other), written as the next version, and only then recorded. Re-running a
-recorded batch changes nothing; a run that stopped between writing a
-version and recording it writes that version again.
+other), written as the next version, and only then recorded. The counts of
+each recorded batch are kept (``_merged``): when it comes again with links that
+arrived late, only what is new is added, and an unchanged batch changes
+nothing. A run that stopped between writing a version and recording it writes
+that version again.
+
+A batch that comes again has to hold all links of its day, not only the late
+ones: counts of a day grow to the new figures and never fall. Batches recorded
+by tables that have no kept counts stay as they were merged.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,14 +30,15 @@ TABLE_SCHEMA = "id bigint, in_degree bigint"
 NULL_DAY_BATCH = "no-day"
 
 
-def _ledger(spark: SparkSession, table_dir: str) -> list[tuple[str, int]]:
-    """(batch, version) of every merged batch, from the marker file names
-    ``<version>@<batch>``."""
+def _ledger(spark: SparkSession, table_dir: str) -> list[tuple[str, int, str]]:
+    """(batch, version, folder of its counts) of every merge, from the marker
+    file names ``<version>@<batch>@<folder>``; older names have no folder."""
     entries = []
     for name in list_names(spark, f"{table_dir}/_ledger"):
-        version, _, batch = name.partition("@")
+        version, _, rest = name.partition("@")
+        batch, _, folder = rest.partition("@")
         if version.isdigit() and batch:
-            entries.append((batch, int(version)))
+            entries.append((batch, int(version), folder))
     return entries
 
 
@@ -38,25 +47,40 @@ def current_table(spark: SparkSession, table_dir: str) -> DataFrame:
     entries = _ledger(spark, table_dir)
     if not entries:
         return spark.createDataFrame([], TABLE_SCHEMA)
-    version = max(v for _, v in entries)
+    version = max(v for _, v, _ in entries)
     return spark.read.schema(TABLE_SCHEMA).parquet(f"{table_dir}/v={version}")
 
 
 def merge_batch(spark: SparkSession, table_dir: str, batch: str, counts: DataFrame) -> bool:
     """Merge one batch of per-target counts (id, in_degree) into the table;
-    False when the batch was merged before."""
+    False when the batch was merged before and has nothing new."""
     entries = _ledger(spark, table_dir)
-    if batch in {b for b, _ in entries}:
-        return False
-    version = max((v for _, v in entries), default=0) + 1
+    added = counts
+    merged_before = [(v, folder) for b, v, folder in entries if b == batch]
+    if merged_before:
+        folder = max(merged_before)[1]
+        if not folder:
+            return False
+        known = spark.read.schema(TABLE_SCHEMA).parquet(f"{table_dir}/_merged/{folder}").alias("known")
+        before = F.coalesce(F.col("known.in_degree"), F.lit(0))
+        both = counts.alias("now").join(known, F.col("now.id").eqNullSafe(F.col("known.id")), "full").select(
+            F.coalesce(F.col("now.id"), F.col("known.id")).alias("id"), before.alias("before"),
+            F.greatest(F.col("now.in_degree"), before).alias("in_degree"))
+        counts = both.select("id", "in_degree")
+        added = both.where("in_degree > before").select("id", (F.col("in_degree") - F.col("before")).alias("in_degree"))
+        if added.isEmpty():
+            return False
+    version = max((v for _, v, _ in entries), default=0) + 1
     old = current_table(spark, table_dir).alias("old")
-    delta = counts.alias("new")
+    delta = added.alias("new")
     merged = old.join(delta, F.col("old.id").eqNullSafe(F.col("new.id")), "full").select(
         F.coalesce(F.col("old.id"), F.col("new.id")).alias("id"),
         (F.coalesce(F.col("old.in_degree"), F.lit(0)) + F.coalesce(F.col("new.in_degree"), F.lit(0)))
         .alias("in_degree"))
     merged.write.mode("overwrite").parquet(f"{table_dir}/v={version}")
-    create_marker(spark, f"{table_dir}/_ledger/{version}@{batch}")
+    folder = uuid.uuid4().hex[:16]
+    counts.write.parquet(f"{table_dir}/_merged/{folder}")
+    create_marker(spark, f"{table_dir}/_ledger/{version}@{batch}@{folder}")
     return True
 
 

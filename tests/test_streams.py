@@ -87,6 +87,18 @@ def test_upsert_rerun_counts_once(spark, tmp_path):
     assert_same_rows(final, duck(tables_dir("sf0.001")), upsert.IN_DEGREE_UPSERT_SQL)
 
 
+def test_upsert_counts_late_links(spark, tmp_path):
+    def merged(*links):
+        edges = spark.createDataFrame(links, "dst long, day string").selectExpr("dst", "to_timestamp(day) AS seen_at")
+        return {r["id"]: r["in_degree"] for r in upsert.in_degree_upsert(spark, edges, str(tmp_path / "late")).collect()}
+
+    links = [(1, "2026-03-01"), (1, "2026-03-01"), (None, "2026-03-01"), (1, "2026-03-02"), (2, None)]
+    late = [(1, "2026-03-01"), (3, "2026-03-01"), (None, "2026-03-01"), (2, None)]
+    assert merged(*links) == {1: 3, None: 1, 2: 1}
+    assert merged(*links, *late) == {1: 4, None: 2, 2: 2, 3: 1}
+    assert merged(*links, *late) == {1: 4, None: 2, 2: 2, 3: 1}
+
+
 def test_daily_counts_use_utc_days_in_any_session_zone(spark):
     path = tables_dir("sf0.001")
     zone = spark.conf.get("spark.sql.session.timeZone")
