@@ -71,14 +71,19 @@ def cheapest_edits(roles: str, faults: str, part: int = PART) -> tuple[int, str]
     # What each state (4 * turn + standing) needs at least. A search that fails
     # raises it, so no state is entered twice with a budget that did not suffice.
     need = [0] * (4 * end + 4)
-    for i in range(end - 1, -1, -1):
-        need[4 * i:4 * i + 4] = [need[4 * i + 4] + must.get(faults[i], 0)] * 4
-
     marks = [*zip(roles, faults), ("", "")]
 
     def edits(state: int) -> tuple[tuple[str, int, int], ...]:
         return _edits(*marks[state // 4])[state % 4]
 
+    def estimate(start: int, goal: int) -> None:
+        """What turns ``start`` to ``goal`` need before any search: their faults
+        and the least that remains from ``goal`` on."""
+        least = min(need[4 * goal:4 * goal + 4])
+        for i in range(goal - 1, start - 1, -1):
+            least += must.get(faults[i], 0)
+            need[4 * i:4 * i + 4] = [least] * 4
+
     def search(start: int, goal: int) -> tuple[str, int]:
         """The first path from ``start`` to turn ``goal`` under the least bound
         that allows one, and where it ends."""
@@ -103,8 +108,10 @@ def cheapest_edits(roles: str, faults: str, part: int = PART) -> tuple[int, str]
     # then the parts' own paths from the first to the last.
     goals = [*range(part, end, part), end]
     for start, goal in reversed([*zip(goals, goals[1:])]):
+        estimate(start, goal)
         for standing in range(4):
             search(4 * start + standing, goal)
+    estimate(0, goals[0])
     state, paths = 0, []
     for goal in goals:
         path, state = search(state, goal)
