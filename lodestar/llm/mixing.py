@@ -73,7 +73,7 @@ def draw_plan(sizes: DataFrame, shards: int, weights: Sequence[float] = WEIGHTS,
     these takes only the documents up to ``last_slot`` and those in ``extra``."""
     block = F.floor(F.col("slot") / SLOTS)
     targets = stored(source_targets(sizes, weights, most)
-                     .withColumn("passes", F.floor(F.coalesce(F.col("target") / F.col("source_size"), F.lit(0)) + F.lit(1e-9)))
+                     .withColumn("passes", F.floor(F.coalesce(F.try_divide("target", "source_size"), F.lit(0)) + F.lit(1e-9)))
                      .withColumn("rest", F.col("target") - F.col("passes") * F.col("source_size")), "mix-targets")
     ends = _last_parts(sizes, block, targets.select("source", "rest")).drop("size")
     inside = (sizes.alias("s").join(ends.alias("e"), F.col("s.source").eqNullSafe(F.col("e.source"))
@@ -143,16 +143,18 @@ def mix(documents: DataFrame, shards: int | None = None, weights: Sequence[float
 
 
 def mixture_of_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """(doc_id, size, source_size, target, taken): how many words the mix of the
-    ``documents`` table takes from each document, repeats counted."""
+    """(doc_id, size, source_size, target, taken, shards): how many words the mix of the
+    ``documents`` table takes from each document, repeats counted, and for which shards."""
     mixed = mix(load_table(spark, tables_dir, "documents"))
-    return mixed.select("doc_id", "size", "source_size", "target", (F.col("size") * F.size("shards")).alias("taken"))
+    return mixed.select("doc_id", "size", "source_size", "target", (F.col("size") * F.size("shards")).alias("taken"), "shards")
 
 
 def mixed(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """``docs`` as often as the mix takes them, each output shard in one task and
     in an order of its own."""
-    drawn = mix(docs).select(*docs.columns, F.posexplode("shards").alias("_pass", "_shard"))
+    # Packed, the documents keep columns that are named like those of the mix.
+    packed = docs.select(F.struct("*").alias("document"), "doc_id", "source", "text")
+    drawn = mix(packed).select("document", F.posexplode("shards").alias("pass", "shard"))
     shards = 1 << (int(spark.conf.get("spark.sql.shuffle.partitions")) - 1).bit_length()
-    return (drawn.repartitionById(shards, "_shard")
-            .sortWithinPartitions(F.xxhash64(F.lit("order"), "doc_id", "_pass")).select(*docs.columns))
+    return (drawn.repartitionById(shards, "shard")
+            .sortWithinPartitions(F.xxhash64(F.lit("order"), "document.doc_id", "pass")).select("document.*"))

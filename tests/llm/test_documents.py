@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from lodestar.llm.exact_dedup import exact_copies
-from lodestar.llm.mixing import mix
+from lodestar.llm.mixing import mix, mixed
 from lodestar.llm.near_duplicates import similar_documents
 
 SCHEMA = "doc_id long, text string, lang string, source string, component long, size string"
@@ -86,3 +86,30 @@ def test_mix_reaches_its_targets(spark):
     assert targets["tiny"][1] == pytest.approx(3 * targets["tiny"][0])
     again = {r["doc_id"]: r["shards"] for r in mix(documents(spark, texts, sources).orderBy(F.desc("doc_id")), shards=4).collect()}
     assert again == {r["doc_id"]: r["shards"] for r in rows}
+
+
+def test_mix_of_a_source_without_words(spark):
+    rows = mix(documents(spark, [None, "", " ", "a b c", "d e"], ["a", "a", "a", "b", None]), shards=2).collect()
+    assert {(r["source"], r["source_size"]) for r in rows} == {("a", 0), ("b", 3), (None, 2)}
+    assert sum(r["target"] for r in rows if r["source"] != "a") == pytest.approx(5)
+    assert all(r["size"] * len(r["shards"]) == 0 for r in rows if r["source"] == "a")
+    assert mix(documents(spark, ["a"]).limit(0)).count() == 0
+
+
+def test_every_shard_mixes_the_sources_alike(spark):
+    texts, sources = ["w " * 10] * 6000, ["abc"[i % 3] for i in range(6000)]
+    shards = [(r["source"], shard) for r in mix(documents(spark, texts, sources), shards=4).collect() for shard in r["shards"]]
+    for source in "abc":
+        whole = sum(s == source for s, _ in shards) / len(shards)
+        for shard in range(4):
+            own = [s for s, at in shards if at == shard]
+            assert len(own) == pytest.approx(len(shards) / 4, rel=0.15)
+            assert own.count(source) / len(own) == pytest.approx(whole, abs=0.08)
+
+
+def test_mixed_documents_keep_their_own_columns(spark):
+    docs = spark.createDataFrame([(i, "a b", "s", f"own {i}", i, i, i) for i in range(50)],
+                                 "doc_id long, text string, source string, size string, target int, shards int, document int")
+    drawn = mixed(spark, docs, "")
+    assert drawn.columns == docs.columns
+    assert set(map(tuple, drawn.collect())) == set(map(tuple, docs.collect()))
