@@ -5,19 +5,22 @@ each shard is mined completely with its share of the support: a phrase that is
 frequent over all shards reaches that share in at least one of them. The phrases
 found in any shard are then counted exactly over all texts.
 
-Mining works on 64-bit hashes, which Spark adds up for all shards at once, so no
-task holds a shard. A collision can only add a candidate. Candidates reach the
-second pass as a bitmap of fixed size; where it lets others through, their exact
+Mining goes from words to longer phrases, whose shorter parts have to be among the
+phrases found so far. It works on 64-bit hashes, which Spark adds up for all shards
+at once, so no task holds a shard. A collision can only add a candidate. What was
+found is kept as a bitmap of fixed size; where it lets others through, their exact
 counts sort them out.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -39,6 +42,12 @@ _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
 
 
+def _among(keys: np.ndarray, bitmap: np.ndarray) -> np.ndarray:
+    """Whether the bits of these hashes are set. Their first bits name the bit."""
+    bit = (keys >> np.uint64(64 - FILTER_BITS)).astype(np.int64)
+    return (bitmap[bit >> 3] >> (bit & 7) & 1).astype(bool)
+
+
 class Words:
     """The words of many texts: their bytes, each word followed by one space."""
 
@@ -71,15 +80,21 @@ class Words:
         weighted *= self.bytes
         return mix(np.add.reduceat(weighted, self.starts[:-1]))
 
-    def keys(self, seed: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-        """(length, starts, hashes) of all phrases of each length. ``seed`` has a
-        value for each text, so that equal phrases of texts with other values differ."""
+    def candidates(self, seed: np.ndarray, found: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+        """(length, starts, hashes) of the phrases of each length whose shorter parts
+        are in the bitmap ``found``. ``seed`` has a value for each text; equal phrases
+        of texts with other values differ."""
         words = self.hashes()
         total = seed[self.text]
+        known = np.ones(len(words) + 1, dtype=bool)
         for length in range(1, LONGEST + 1):
+            total = total[:max(0, len(words) - length + 1)] * BASE + words[length - 1:]
             at = self.phrases(length)
-            total = total[:len(words) - length + 1] * BASE + words[length - 1:]
-            yield length, at, mix(total[at])
+            at = at[known[at] & known[at + 1]]
+            keys = mix(total[at])
+            yield length, at, keys
+            known[:] = False
+            known[at[_among(keys, found)]] = True
 
     def spell(self, at: np.ndarray, length: int) -> pa.Array:
         """The phrases that start at these words, their words joined by spaces."""
@@ -90,50 +105,56 @@ class Words:
         return pa.Array.from_buffers(pa.large_string(), len(at), [None, pa.py_buffer(offsets.astype(np.int64)), pa.py_buffer(spelled)])
 
 
-def _local_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """(key, n) of the phrases of (text, language, shard) rows. The last bits of a
-    key are its shard."""
-    for batch in batches:
-        for start, end in batches_by_bytes(batch.column("text")):
-            rows = batch.slice(start, end - start)
-            words = Words(rows.column("text"))
-            shard = rows.column("shard").to_numpy().astype(np.uint64)[words.text]
-            keys = [key >> np.uint64(SHARD_BITS) << np.uint64(SHARD_BITS) | shard[at]
-                    for _, at, key in words.keys(rows.column("language").to_numpy().view(np.uint64))]
-            found, n = np.unique(np.concatenate(keys), return_counts=True)
-            yield pa.RecordBatch.from_pydict({"key": found.view(np.int64), "n": n})
-
-
-def candidate_filter(documents: DataFrame, support: int) -> np.ndarray:
-    """A bitmap of the phrases that reach their part of ``support`` in some shard,
-    by the first bits of their hashes. ``documents`` has (text, lang, shard, n_words)."""
+def _local_counts(length: int, found: Broadcast) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """(key, n) of the phrases of one length in (text, language, shard) rows. The
+    last bits of a key are its shard."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start, end in batches_by_bytes(batch.column("text")):
+                rows = batch.slice(start, end - start)
+                words = Words(rows.column("text"))
+                seed = rows.column("language").to_numpy().view(np.uint64)
+                _, at, keys = next(islice(words.candidates(seed, found.value), length - 1, None))
+                shards = rows.column("shard").to_numpy().astype(np.uint64)[words.text[at]]
+                keys, n = np.unique(keys >> np.uint64(SHARD_BITS) << np.uint64(SHARD_BITS) | shards, return_counts=True)
+                yield pa.RecordBatch.from_pydict({"key": keys.view(np.int64), "n": n})
+    return count
+
+
+def mine_shards(documents: DataFrame, support: int) -> np.ndarray:
+    """A bitmap of the phrases that reach their part of ``support`` in some shard of
+    the (text, lang, shard, n_words) rows."""
+    context = documents.sparkSession.sparkContext
     sizes = dict(documents.groupBy("shard").agg(F.sum("n_words")).collect())  # one row for each shard
     total = max(1, sum(sizes.values()))
     least = F.array(*[F.lit(max(1, -(-support * sizes.get(s, 0) // total))) for s in range(1 << SHARD_BITS)])
-    local = (documents.select("text", F.xxhash64("lang").alias("language"), "shard").mapInArrow(_local_counts, "key long, n long")
-             .groupBy("key").agg(F.sum("n").alias("n"))
-             .where(F.col("n") >= F.get(least, F.col("key").bitwiseAND((1 << SHARD_BITS) - 1).cast("int"))))
+    texts = documents.select("text", F.xxhash64("lang").alias("language"), "shard")
     bit = F.shiftrightunsigned("key", 64 - FILTER_BITS)
-    parts = (local.groupBy(F.shiftright(bit, 15).alias("part")).agg(F.bitmap_construct_agg(bit.bitwiseAND(32767)).alias("bits")).toArrow())
     bitmap = np.zeros((1 << FILTER_BITS - 15, 4096), dtype=np.uint8)
-    for part, bits in zip(parts.column("part").to_pylist(), parts.column("bits").to_pylist()):
-        bitmap[part] = np.frombuffer(bits, dtype=np.uint8)
+    for length in range(1, LONGEST + 1):
+        local = (texts.mapInArrow(_local_counts(length, context.broadcast(bitmap.ravel())), "key long, n long")
+                 .groupBy("key").agg(F.sum("n").alias("n"))
+                 .where(F.col("n") >= F.get(least, F.col("key").bitwiseAND((1 << SHARD_BITS) - 1).cast("int"))))
+        parts = (local.groupBy(F.shiftright(bit, 15).alias("part"))
+                 .agg(F.bitmap_construct_agg(bit.bitwiseAND(32767)).alias("bits")).toArrow())
+        for part, bits in zip(parts.column("part").to_pylist(), parts.column("bits").to_pylist()):
+            bitmap[part] |= np.frombuffer(bits, dtype=np.uint8)
     return bitmap.ravel()
 
 
 def frequent_phrases(documents: DataFrame, support: int = LEAST_COUNT) -> DataFrame:
     """(lang, phrase, f): every phrase of one to four words that occurs at least
     ``support`` times in the (text, lang, shard, n_words) rows of a language."""
-    shared = documents.sparkSession.sparkContext.broadcast(candidate_filter(documents, support))
+    shared = documents.sparkSession.sparkContext.broadcast(mine_shards(documents, support))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for start, end in batches_by_bytes(batch.column("text")):
                 rows = batch.slice(start, end - start)
                 words = Words(rows.column("text"))
-                for length, at, key in words.keys(rows.column("language").to_numpy().view(np.uint64)):
-                    bit = (key >> np.uint64(64 - FILTER_BITS)).astype(np.int64)
-                    at = at[(shared.value[bit >> 3] >> (bit & 7) & 1).astype(bool)]
+                seed = rows.column("language").to_numpy().view(np.uint64)
+                for length, at, keys in words.candidates(seed, shared.value):
+                    at = at[_among(keys, shared.value)]
                     found = pa.table({"lang": rows.column("lang").take(pa.array(words.text[at])), "phrase": words.spell(at, length)})
                     counted = found.group_by(["lang", "phrase"]).aggregate([([], "count_all")])
                     yield from (counted.rename_columns(["lang", "phrase", "n"])
