@@ -18,7 +18,7 @@ one Spark job; the frontier is counted by a metric observed during its
 write. A frontier small enough is broadcast, so the edges are scanned in
 place; a larger one is shuffled with the edges, after the edges of hub
 sources have been split off and are met by broadcasting the few hub senders
-(see ``_SplitLinks``).
+(see ``SplitLinks``).
 
 Taking the min (or max) over frontier offers is exact: the seeds at least
 distance from v are exactly those at least distance from v's in-neighbours
@@ -136,7 +136,7 @@ def keep_unassigned(candidates: DataFrame, labelled: DataFrame) -> DataFrame:
     return candidates.join(labelled.select("vertex_id"), "vertex_id", "left_anti")
 
 
-class _SplitLinks:
+class SplitLinks:
     """The links split once into those of hub sources and the rest.
 
     Joined by shuffling on ``src``, one hub source could hold a large share
@@ -251,7 +251,7 @@ def spread_labels(edges: DataFrame, seeds: DataFrame, rounds: int | None, rule:
         if frontier_rows <= limit:
             offers = raw_offers(frontier, links, broadcast=True)
         else:
-            split = split or _SplitLinks(links, hub_threshold)
+            split = split or SplitLinks(links, hub_threshold)
             offers = split.offers(frontier)
         fresh = keep_unassigned(best_offer(offers, rule), labelled)
         frontier_rows = write_counted(fresh, round_path(r))

@@ -234,13 +234,12 @@ def kmeans_fit_unseeded(spark: SparkSession, tables: str, k: int = 100, seed: in
 
 def kmeans_step_job(spark: SparkSession, lines_path: str, centroids_path: str, out_dir: str) -> DataFrame:
     """Parse raw point lines, run one step from the given centroids, write
-    the new centroids as ``x,y`` lines under ``out_dir/centroids`` and the
-    rejected lines under ``out_dir/rejects``. Fails on an empty centroid
+    the new centroids as ``x,y`` lines under ``out_dir/centroids``. Invalid
+    lines are quarantined under ``out_dir/lines``. Fails on an empty centroid
     table. Returns (cid, cx, cy)."""
     lines = line_readers.load_lines(spark, lines_path)
     start = collect_centroids(spark.read.parquet(centroids_path))
-    line_readers.point_line_rejects(lines).write.mode("overwrite").parquet(f"{out_dir}/rejects")
-    points = line_readers.read_points(lines).select("x", "y")
+    points = line_readers.store_lines(line_readers.parse_points(lines), out_dir).select("x", "y")
     stats = lloyd_statistics(points, start)
     new = [(cid, cx, cy) for cid, cx, cy, _, _ in stats]
     result = centroids_frame(spark, new)
@@ -282,6 +281,24 @@ def kmeans_five_steps_job(spark: SparkSession, points_path: str, centroids_path:
     return result
 
 
+def kmeans_five_steps_text_job(spark: SparkSession, points_path: str, centroids_path: str, out_dir: str,
+                               steps: int = FIVE_STEPS) -> DataFrame:
+    """``kmeans_five_steps_job`` over plain text files of ``x,y`` lines for both the
+    points and the starting centroids, whose order gives their cid. Invalid point
+    lines are quarantined under ``out_dir/lines``; an invalid centroid line or an empty centroid
+    file fails the job. Returns (cid, cx, cy)."""
+    start = collect_centroids(line_readers.read_centroids(line_readers.read_text_lines(spark, centroids_path)), "cx", "cy")
+    lines = line_readers.read_text_lines(spark, points_path)
+    points = cached_points(line_readers.store_lines(line_readers.parse_points(lines), out_dir).select("x", "y"))
+    try:
+        history, _ = run_steps(points, start, steps)
+    finally:
+        points.unpersist()
+    result = centroids_frame(spark, history[-1])
+    write_centroid_lines(result, f"{out_dir}/centroids", style="tuple")
+    return result
+
+
 def kmeans_step_job_on_tables(spark: SparkSession, tables: str) -> DataFrame:
     """``kmeans_step_job`` over the tables in ``tables``, writing under a fresh folder
     of the shared checkpoint folder."""

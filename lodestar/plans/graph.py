@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from lodestar.operators import graph as g
 from lodestar.operators.components import connected_components
+from lodestar.operators.partition_store import read_partitions, split_neighbors, write_partitions
 from lodestar.plans.lines import READ_ADJACENCY_SQL
 from lodestar.sources import lines as line_readers
 from lodestar.sources.sinks import write_count_lines
@@ -52,6 +53,11 @@ def _head_seed_labels(adjacency: DataFrame, seeds: DataFrame, rounds: int | None
     return g.spread_labels(_links(adjacency), g.seeds_in(seeds, heads), rounds, rule="min")
 
 
+def nearest_seed_labels(spark: SparkSession, tables: str, rounds: int = BFS_ROUNDS) -> DataFrame:
+    """(vertex_id, label, depth) of the pages that seeds reach within ``rounds`` hops."""
+    return _head_seed_labels(_adjacency(spark, tables), _seeds(spark, tables), rounds)
+
+
 def _endpoint_max_labels(links: DataFrame, seeds: DataFrame, rounds: int) -> tuple[DataFrame, DataFrame]:
     """(vertices, labelled) for the largest-first-label rule on ``links``."""
     vertices = g.vertices_from_edges(links)
@@ -195,18 +201,17 @@ def partition_bfs_unbounded(spark: SparkSession, tables: str) -> DataFrame:
 
 def _parsed_adjacency(spark: SparkSession, lines_path: str, out_dir: str) -> DataFrame:
     """Valid adjacency lines, kept for the job's several passes (links,
-    heads, sizes); invalid lines go to ``out_dir/rejects``."""
-    lines = line_readers.load_lines(spark, lines_path)
-    line_readers.adjacency_line_rejects(lines).write.mode("overwrite").parquet(f"{out_dir}/rejects")
-    return line_readers.read_adjacency(lines).select("vertex_id", "neighbors").persist(StorageLevel.MEMORY_AND_DISK)
+    heads, sizes); invalid lines are quarantined under ``out_dir/lines``."""
+    parsed = line_readers.parse_adjacency(line_readers.load_lines(spark, lines_path))
+    return line_readers.store_lines(parsed, out_dir).select("vertex_id", "neighbors").persist(StorageLevel.MEMORY_AND_DISK)
 
 
 def _finish(spark: SparkSession, adjacency: DataFrame, sizes: DataFrame, path: str, style: str) -> DataFrame:
     """Collect the size report (one row per seed label, plus -1), write it as
-    text lines in its order, and release the parsed input."""
+    text lines in its order in a single file, and release the parsed input."""
     rows = [tuple(r) for r in sizes.collect()]
     report = spark.createDataFrame(rows, "label bigint, size bigint")
-    write_count_lines(report, path, "label", "size", style=style)
+    write_count_lines(report.coalesce(1), path, "label", "size", style=style)
     adjacency.unpersist()
     return report
 
@@ -215,7 +220,7 @@ def partition_bfs_job(spark: SparkSession, lines_path: str, seeds_path: str, out
                       rounds: int = BFS_ROUNDS) -> DataFrame:
     """Raw adjacency lines to ``label<TAB>size`` lines under ``out_dir/sizes``.
 
-    Invalid lines go to ``out_dir/rejects``; the vertex state of every round
+    Invalid lines are quarantined under ``out_dir/lines``; the vertex state of every round
     is kept under ``out_dir/state``, and a rerun with the same ``out_dir``
     resumes after the last stored round."""
     adjacency = _parsed_adjacency(spark, lines_path, out_dir)
@@ -281,6 +286,15 @@ def partition_bfs_resumed(spark: SparkSession, tables: str, stop_after: int = 3)
     return partition_bfs_job(spark, *paths)
 
 
+def partition_store_job(spark: SparkSession, tables: str) -> DataFrame:
+    """(label, vertex_id, inner_neighbors, outer_neighbors): the adjacency rows stored
+    by nearest-seed partition under a fresh folder of the shared checkpoint folder,
+    links within the partition apart from those that leave it."""
+    path = new_run_dir(spark, "partitions")
+    write_partitions(split_neighbors(_adjacency(spark, tables), nearest_seed_labels(spark, tables)), path)
+    return read_partitions(spark, path)
+
+
 def page_components(spark: SparkSession, tables: str) -> DataFrame:
     """(vertex_id, component): each page with the smallest page that links reach
     from it, followed in either direction."""
@@ -421,3 +435,13 @@ PARTITION_BFS_JOB_SQL = (_bfs(BFS_ROUNDS, _FROM_LINES) +
                          "\nSELECT label, count(*) AS size FROM lab8 GROUP BY label")
 PARTITION_STICKY_JOB_SQL = _bfs(STICKY_ROUNDS, _FROM_LINES) + _STICKY_SIZES.format(lab="lab6")
 PARTITION_MAX_LABEL_JOB_SQL = _maxl(MAX_LABEL_ROUNDS, _FROM_LINES) + _MAX_SIZES.format(lab="lab6")
+PARTITION_STORE_SQL = _bfs(BFS_ROUNDS) + """,
+numbered AS MATERIALIZED (SELECT row_number() OVER () AS n, vertex_id, neighbors FROM adjacency),
+ends AS (SELECT n, unnest(neighbors) AS dst, generate_subscripts(neighbors, 1) AS place FROM numbered),
+sorted AS (
+  SELECT r.n, list(e.dst ORDER BY e.place) FILTER (t.label IS NOT DISTINCT FROM h.label) AS inside,
+         list(e.dst ORDER BY e.place) FILTER (t.label IS DISTINCT FROM h.label) AS outside
+  FROM numbered r JOIN ends e ON e.n = r.n LEFT JOIN lab8 h ON h.vertex_id = r.vertex_id LEFT JOIN lab8 t ON t.vertex_id = e.dst
+  WHERE e.dst IS NOT NULL GROUP BY r.n)
+SELECT h.label, r.vertex_id, coalesce(s.inside, []) AS inner_neighbors, coalesce(s.outside, []) AS outer_neighbors
+FROM numbered r LEFT JOIN sorted s ON s.n = r.n LEFT JOIN lab8 h ON h.vertex_id = r.vertex_id"""

@@ -6,12 +6,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from lodestar.sources import lines as line_readers
+from lodestar.sources.storage import new_run_dir
 from lodestar.sources.tables import load_table
 
 
 def read_points(spark: SparkSession, tables: str) -> DataFrame:
-    """(file_name, line_no, x, y) for every valid point line."""
-    return line_readers.read_points(load_table(spark, tables, "point_lines"))
+    """(file_name, line_no, x, y) for every valid point line. The typed points and
+    the quarantine of all other lines are stored together."""
+    parsed = line_readers.parse_points(load_table(spark, tables, "point_lines"))
+    return line_readers.store_lines(parsed, new_run_dir(spark, "point-lines"))
 
 
 def point_line_rejects(spark: SparkSession, tables: str) -> DataFrame:
@@ -20,8 +23,10 @@ def point_line_rejects(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def read_adjacency(spark: SparkSession, tables: str) -> DataFrame:
-    """(file_name, line_no, vertex_id, neighbors) for every valid adjacency line."""
-    return line_readers.read_adjacency(load_table(spark, tables, "adjacency_lines"))
+    """(file_name, line_no, vertex_id, neighbors) for every valid adjacency line. The
+    typed rows and the quarantine of all other lines are stored together."""
+    parsed = line_readers.parse_adjacency(load_table(spark, tables, "adjacency_lines"))
+    return line_readers.store_lines(parsed, new_run_dir(spark, "adjacency-lines"))
 
 
 def adjacency_line_rejects(spark: SparkSession, tables: str) -> DataFrame:

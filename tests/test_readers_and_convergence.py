@@ -2,6 +2,8 @@
 
 import math
 
+import pytest
+
 from lodestar.plans import clustering
 from lodestar.sources import lines as line_readers
 from tests.conftest import tables_dir
@@ -23,13 +25,34 @@ def test_until_converged_matches_unrolled_steps(spark):
 
 
 def test_centroids_numbered_in_file_order(spark):
-    # Made-up centroid lines; one is malformed and takes no number.
-    lines = spark.createDataFrame([("b.txt", 1, "9,9"), ("a.txt", 2, "2,2"), ("a.txt", 1, "1,1"), ("a.txt", 3, "x")],
+    # Made-up centroid lines.
+    lines = spark.createDataFrame([("b.txt", 1, "9,9"), ("a.txt", 2, "2,2"), ("a.txt", 1, "1,1")],
                                   "file_name string, line_no bigint, line string")
     got = sorted(tuple(r) for r in line_readers.read_centroids(lines).collect())
     assert got == [(0, 1.0, 1.0), (1, 2.0, 2.0), (2, 9.0, 9.0)]
 
 
+def test_five_steps_from_text_files(spark, tmp_path):
+    # Made-up files with all line ends, a byte-order mark at the start, and bad lines.
+    points, centroids = tmp_path / "points", tmp_path / "centroids"
+    points.mkdir(), centroids.mkdir()
+    (points / "a.txt").write_bytes("\ufeff0,0\r\n1,0\r0,1\n \n\ufeff5,5\n".encode())
+    (points / "b.txt").write_bytes(b"9,9,extra\r\n10,9\nn/a,1\n1e400,1")
+    (centroids / "c.txt").write_bytes("\ufeff2,2\r\n8,8\r100,100\n".encode())
+    got = clustering.kmeans_five_steps_text_job(spark, str(points), str(centroids), str(tmp_path / "out"))
+    assert sorted(map(tuple, got.collect())) == [(0, 1 / 3, 1 / 3), (1, 9.5, 9.0)]
+    assert [r.value for r in spark.read.text(str(tmp_path / "out" / "centroids")).collect()] == [f"({1 / 3},{1 / 3})", "(9.5,9.0)"]
+    bad = {(r["file_name"][-5:], r["line_no"], r["line"]) for r in line_readers.quarantined_lines(spark, str(tmp_path / "out")).collect()}
+    assert bad == {("a.txt", 4, " "), ("a.txt", 5, "\ufeff5,5"), ("b.txt", 3, "n/a,1"), ("b.txt", 4, "1e400,1")}
+
+    (centroids / "c.txt").write_text("2,2\n8\n")
+    with pytest.raises(Exception, match="no centroid in .*c.txt, line 2"):
+        clustering.kmeans_five_steps_text_job(spark, str(points), str(centroids), str(tmp_path / "bad"))
+    (centroids / "c.txt").write_text("")
+    with pytest.raises(ValueError, match="empty"):
+        clustering.kmeans_five_steps_text_job(spark, str(points), str(centroids), str(tmp_path / "none"))
+
+
 def test_text_files_get_line_numbers(spark, tmp_path):
     folder = tmp_path / "text"
     folder.mkdir()

@@ -148,7 +148,7 @@ def test_report_line_formats(spark, small_tables, tmp_path):
 
     graph.partition_bfs_job(spark, lines_path, seeds_path, str(tmp_path / "bfs"))
     assert sorted(text(str(tmp_path / "bfs" / "sizes"))) == ["1\t10", "2\t1"]
-    assert [r["line_no"] for r in spark.read.parquet(str(tmp_path / "bfs" / "rejects")).collect()] == [16]
+    assert [r["line_no"] for r in line_readers.quarantined_lines(spark, str(tmp_path / "bfs")).collect()] == [16]
     graph.partition_sticky_job(spark, lines_path, seeds_path, str(tmp_path / "sticky"))
     assert sorted(text(str(tmp_path / "sticky" / "sizes"))) == ["(-1,6)", "(1,8)", "(2,1)"]
     graph.partition_max_label_job(spark, lines_path, seeds_path, str(tmp_path / "max"))
@@ -176,7 +176,7 @@ def test_jobs_read_plain_text(spark, small_tables, tmp_path):
     cents = os.path.join(small_tables, "start_centroids.parquet")
     got = clustering.kmeans_step_job(spark, str(folder), cents, str(tmp_path / "out"))
     assert _rows(got) == [(0, 1.0, 1.5), (1, 6.0, 2.0)]
-    rejects = spark.read.parquet(str(tmp_path / "out" / "rejects")).collect()
+    rejects = line_readers.quarantined_lines(spark, str(tmp_path / "out")).collect()
     assert [(r["line_no"], r["line"]) for r in rejects] == [(6, "bad")]
 
 
