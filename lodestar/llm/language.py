@@ -27,6 +27,8 @@ BUCKET_BITS = 16
 TRAINING_DOCUMENTS = 20_000
 UNKNOWN = "und"
 LEAST_SCORE = 0.5
+PIECE_BYTES = 1 << 20
+BLOCK = 1 << 16  # n-grams whose log-probabilities are held at once
 
 
 @cache
@@ -75,8 +77,12 @@ class LanguageModel:
         total = np.tile(self.priors, (len(texts), 1))
         for order in ORDERS:
             buckets, valid = _ngram_buckets(codes, offsets, order)
-            values = self.buckets[np.where(valid, buckets, len(self.buckets) - 1)]
-            total += np.add.reduceat(values, offsets[:-1], axis=0, dtype=np.float64)
+            buckets = np.where(valid, buckets, np.uint32(len(self.buckets) - 1))
+            for start in range(0, len(buckets), BLOCK):
+                end = min(start + BLOCK, len(buckets))
+                first, last = np.searchsorted(offsets, start, side="right") - 1, np.searchsorted(offsets, end)
+                total[first:last] += np.add.reduceat(self.buckets[buckets[start:end]], np.maximum(offsets[first:last] - start, 0),
+                                                     axis=0, dtype=np.float64)
         total -= total.max(axis=1, keepdims=True)
         odds = np.exp(total)
         known = np.maximum.reduceat(codes, offsets[:-1]) > 0
@@ -93,7 +99,7 @@ def _count_ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         for lang in set(langs):
             texts = batch.column("text").filter(pa.array(langs == lang))
             total = counts.setdefault(lang, np.zeros(1 << BUCKET_BITS, dtype=np.int64))
-            for start, end in batches_by_bytes(texts):
+            for start, end in batches_by_bytes(texts, PIECE_BYTES):
                 codes, offsets = _characters(texts.slice(start, end - start))
                 for order in ORDERS:
                     buckets, valid = _ngram_buckets(codes, offsets, order)
@@ -131,7 +137,7 @@ def predict_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = batch.column("text")
-            for start, end in batches_by_bytes(texts):
+            for start, end in batches_by_bytes(texts, PIECE_BYTES):
                 langs, scores = shared.value.predict(texts.slice(start, end - start))
                 yield pa.RecordBatch.from_pydict({"doc_id": batch.column("doc_id").slice(start, end - start),
                                                   "lang_pred": pa.array(langs, pa.string()), "score": scores})
@@ -155,7 +161,7 @@ def with_known_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for start, end in batches_by_bytes(batch.column("text")):
+            for start, end in batches_by_bytes(batch.column("text"), PIECE_BYTES):
                 rows = batch.slice(start, end - start)
                 langs, scores = model.value.predict(rows.column("text"))
                 yield rows.filter(pa.array((np.array(langs) != UNKNOWN) & (scores >= LEAST_SCORE)))

@@ -19,7 +19,7 @@ from pyspark.sql import SparkSession
 
 from lodestar.llm.words import text_bytes
 
-BATCH_BYTES = 16 << 20
+BATCH_BYTES = 4 << 20
 
 # The published split pattern of the vocabulary.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""

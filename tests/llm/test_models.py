@@ -2,10 +2,12 @@
 All texts are made up for the tests."""
 
 import random
+import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 
-from lodestar.llm.language import predict_languages, train_language_model
+from lodestar.llm.language import BUCKET_BITS, LanguageModel, predict_languages, train_language_model
 from lodestar.llm.quality import score_quality, train_quality_model
 from lodestar.llm.toxicity import score_toxicity, train_toxicity_model
 from lodestar.llm.vectors import near_duplicate_vectors
@@ -56,6 +58,21 @@ def test_language_of_unseen_texts(spark):
     assert [got[i] for i in range(1000, 1004)] == ["und"] * 4
 
 
+def test_scoring_a_long_text_takes_little_memory():
+    rng = np.random.default_rng(1)
+    model = LanguageModel([str(i) for i in range(100)], rng.random(((1 << BUCKET_BITS) + 1, 100), dtype=np.float32), np.zeros(100))
+    texts = ["abc", "", "x" * 70_000 + " end", "the quick brown " * 60_000, "é"]
+    model.predict(pa.array(texts[:1]))  # tables that are made once
+    tracemalloc.start()
+    together = model.predict(pa.array(texts))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 100e6  # all log-probabilities at once would take 400 MB
+    alone = [model.predict(pa.array([t])) for t in texts]
+    assert together[0] == [languages[0] for languages, _ in alone]
+    assert np.allclose(together[1], [scores[0] for _, scores in alone])
+
+
 def test_near_duplicate_vectors(spark):
     rng = np.random.default_rng(0)
     crowd = rng.standard_normal(16)
