@@ -9,7 +9,9 @@ vertices first reached in round r (the frontier):
 2. reduce offers per target with ``min`` or ``max`` (partial aggregation in
    every task, so a popular target costs one row per task, not one per link);
 3. drop targets that already carry a label (an anti-join; adaptive execution
-   broadcasts the labelled set while it is small);
+   broadcasts the labelled set while it is small). The labelled pages of earlier
+   rounds are rewritten as one set every few rounds, so that a long run doesn't
+   read a folder for each round that it has behind it;
 4. write the new frontier to shared storage and read it back.
 
 The write in step 4 keeps the plan of every round short and makes each round
@@ -35,10 +37,11 @@ from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lodestar.operators.joins import hot_keys, skew_split_join
-from lodestar.sources.storage import new_run_dir, path_exists, read_bytes, write_bytes
+from lodestar.sources.storage import new_run_dir, path_exists, read_bytes, remove_own_dir, write_bytes
 
 STATE_SCHEMA = "vertex_id bigint, label bigint, depth int"
 _FRONTIER_SCHEMA = "vertex_id bigint, label bigint"
+ROUNDS_BETWEEN_SETS = 10
 # Serialized size of one (vertex_id, label) row, used to size broadcasts.
 _ROW_BYTES = 32
 
@@ -168,6 +171,39 @@ class SplitLinks:
         self.rest_links.unpersist()
 
 
+class LabelledPages:
+    """The pages labelled so far, in a bounded number of folders.
+
+    A round adds its own folder of new pages. Once ``most`` of these have gathered,
+    they and the set before them are stored as one new set, dealt by page. Spread
+    over the rounds, a page is rewritten once every ``most`` rounds."""
+
+    def __init__(self, spark: SparkSession, most: int = ROUNDS_BETWEEN_SETS):
+        self._spark, self._most = spark, most
+        self._set: str | None = None
+        self.folders: list[str] = []
+
+    def _read(self) -> DataFrame:
+        return self._spark.read.schema("vertex_id bigint").parquet(*self.folders)
+
+    def add(self, folder: str) -> None:
+        self.folders.append(folder)
+        if len(self.folders) > self._most:
+            path = new_run_dir(self._spark, "labelled-pages")
+            self._read().repartition("vertex_id").write.parquet(path)
+            self.release()
+            self._set, self.folders = path, [path]
+
+    def without(self, candidates: DataFrame) -> DataFrame:
+        """The candidates that carry no label yet."""
+        return keep_unassigned(candidates, self._read())
+
+    def release(self) -> None:
+        if self._set:
+            remove_own_dir(self._spark, self._set)
+            self._set = None
+
+
 def _broadcast_rows(spark: SparkSession) -> int:
     threshold = str(spark.conf.get("spark.sql.autoBroadcastJoinThreshold")).strip().lower()
     number, unit = re.fullmatch(r"(-?\d+)\s*([kmgtp]?)b?", threshold).groups()
@@ -243,18 +279,20 @@ def spread_labels(edges: DataFrame, seeds: DataFrame, rounds: int | None, rule:
         done = 0
 
     frontier = read_round(done)
+    labelled = LabelledPages(spark)
+    for i in range(done + 1):
+        labelled.add(round_path(i))
     split = None
     r = done
     while frontier_rows > 0 and (rounds is None or r < rounds):
         r += 1
-        labelled = spark.read.schema(_FRONTIER_SCHEMA).parquet(*[round_path(i) for i in range(r)])
         if frontier_rows <= limit:
             offers = raw_offers(frontier, links, broadcast=True)
         else:
             split = split or SplitLinks(links, hub_threshold)
             offers = split.offers(frontier)
-        fresh = keep_unassigned(best_offer(offers, rule), labelled)
-        frontier_rows = write_counted(fresh, round_path(r))
+        frontier_rows = write_counted(labelled.without(best_offer(offers, rule)), round_path(r))
+        labelled.add(round_path(r))
         frontier = read_round(r)
         if split and links is not split.links:  # the split copy serves from now on
             links.unpersist()
@@ -263,6 +301,7 @@ def spread_labels(edges: DataFrame, seeds: DataFrame, rounds: int | None, rule:
             on_round(r, frontier_rows)
 
     links.unpersist()
+    labelled.release()
     if split:
         split.release()
     paths = [round_path(i) for i in range(r + 1)]

@@ -1,18 +1,19 @@
-"""Keeping an in-degree table current by merging daily batches of links.
-
-The table lives in versions under one folder: ``v=<n>`` holds the whole
-table after n merges. A ledger (``_ledger``) records each merged batch with
-the version it produced, as one empty marker file per batch; a batch is merged by a full outer join of the
-current version with the batch's per-target counts (NULL targets match each
-other), written as the next version, and only then recorded. The counts of
-each recorded batch are kept (``_merged``): when it comes again with links that
-arrived late, only what is new is added, and an unchanged batch changes
-nothing. A run that stopped between writing a version and recording it writes
-that version again.
-
-A batch that comes again has to hold all links of its day, not only the late
-ones: counts of a day grow to the new figures and never fall. Batches recorded
-by tables that have no kept counts stay as they were merged.
+"""Keeping an in-degree table current as crawled links are delivered.
+
+The table is kept as parts. A part holds the counts of one delivery, a row for each
+day and target, and is written in one pass over the delivered links, however many
+days they cover. Nothing is rewritten then: the parts are merged on reading, and
+folded into one part after every few deliveries.
+
+Each count is stored under its delivery's name and its day (UTC), which records what
+has been merged. If a day comes again in a delivery of the same name, the larger count
+of each target holds: a rerun changes nothing, and a day that comes again with late
+links grows to its new figures. Late links delivered without the rest of their day
+have a delivery name of their own, and are added.
+
+A ledger entry for each version lists its parts. Writing the entry is what makes a
+delivery visible, so a run that stops halfway leaves the table as it was, and of two
+concurrent runs one fails. Folded parts stay for readers of older versions.
 """
 
 from __future__ import annotations
@@ -23,86 +24,59 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lodestar.functions.timeparts import utc_day
-from lodestar.sources.storage import create_marker, list_names, new_run_dir
+from lodestar.sources.storage import list_names, new_run_dir, read_bytes, write_bytes
 from lodestar.sources.tables import load_table
 
-TABLE_SCHEMA = "id bigint, in_degree bigint"
+PART_SCHEMA = "delivery string, batch string, id bigint, in_degree bigint"
 NULL_DAY_BATCH = "no-day"
+MOST_PARTS = 8
 
 
-def _ledger(spark: SparkSession, table_dir: str) -> list[tuple[str, int, str]]:
-    """(batch, version, folder of its counts) of every merge, from the marker
-    file names ``<version>@<batch>@<folder>``; older names have no folder."""
-    entries = []
-    for name in list_names(spark, f"{table_dir}/_ledger"):
-        version, _, rest = name.partition("@")
-        batch, _, folder = rest.partition("@")
-        if version.isdigit() and batch:
-            entries.append((batch, int(version), folder))
-    return entries
+def _parts(spark: SparkSession, table_dir: str) -> tuple[int, list[str]]:
+    """The newest version of the table and its parts."""
+    version = max((int(name) for name in list_names(spark, f"{table_dir}/_ledger") if name.isdigit()), default=0)
+    return version, read_bytes(spark, f"{table_dir}/_ledger/{version}").decode().split() if version else []
+
+
+def merged_counts(spark: SparkSession, table_dir: str) -> DataFrame:
+    """(delivery, batch, id, in_degree): what was merged, by delivery and day."""
+    _, parts = _parts(spark, table_dir)
+    if not parts:
+        return spark.createDataFrame([], PART_SCHEMA)
+    rows = spark.read.schema(PART_SCHEMA).parquet(*[f"{table_dir}/{part}" for part in parts])
+    return rows.groupBy("delivery", "batch", "id").agg(F.max("in_degree").alias("in_degree"))
 
 
 def current_table(spark: SparkSession, table_dir: str) -> DataFrame:
-    """The newest merged version of the table (empty before any merge)."""
-    entries = _ledger(spark, table_dir)
-    if not entries:
-        return spark.createDataFrame([], TABLE_SCHEMA)
-    version = max(v for _, v, _ in entries)
-    return spark.read.schema(TABLE_SCHEMA).parquet(f"{table_dir}/v={version}")
-
-
-def merge_batch(spark: SparkSession, table_dir: str, batch: str, counts: DataFrame) -> bool:
-    """Merge one batch of per-target counts (id, in_degree) into the table;
-    False when the batch was merged before and has nothing new."""
-    entries = _ledger(spark, table_dir)
-    added = counts
-    merged_before = [(v, folder) for b, v, folder in entries if b == batch]
-    if merged_before:
-        folder = max(merged_before)[1]
-        if not folder:
-            return False
-        known = spark.read.schema(TABLE_SCHEMA).parquet(f"{table_dir}/_merged/{folder}").alias("known")
-        before = F.coalesce(F.col("known.in_degree"), F.lit(0))
-        both = counts.alias("now").join(known, F.col("now.id").eqNullSafe(F.col("known.id")), "full").select(
-            F.coalesce(F.col("now.id"), F.col("known.id")).alias("id"), before.alias("before"),
-            F.greatest(F.col("now.in_degree"), before).alias("in_degree"))
-        counts = both.select("id", "in_degree")
-        added = both.where("in_degree > before").select("id", (F.col("in_degree") - F.col("before")).alias("in_degree"))
-        if added.isEmpty():
-            return False
-    version = max((v for _, v, _ in entries), default=0) + 1
-    old = current_table(spark, table_dir).alias("old")
-    delta = added.alias("new")
-    merged = old.join(delta, F.col("old.id").eqNullSafe(F.col("new.id")), "full").select(
-        F.coalesce(F.col("old.id"), F.col("new.id")).alias("id"),
-        (F.coalesce(F.col("old.in_degree"), F.lit(0)) + F.coalesce(F.col("new.in_degree"), F.lit(0)))
-        .alias("in_degree"))
-    merged.write.mode("overwrite").parquet(f"{table_dir}/v={version}")
-    folder = uuid.uuid4().hex[:16]
-    counts.write.parquet(f"{table_dir}/_merged/{folder}")
-    create_marker(spark, f"{table_dir}/_ledger/{version}@{batch}@{folder}")
-    return True
-
-
-def stage_daily_counts(edges: DataFrame, staged_dir: str) -> list[str]:
-    """Per-target counts of every daily batch, computed in one pass over the
-    links and stored partitioned by batch: the UTC day of seen_at, or
-    ``no-day`` for links without a time. Returns the batches in merge order,
-    oldest day first and ``no-day`` last."""
+    """(id, in_degree) of all merged links; a null target is a row too."""
+    return merged_counts(spark, table_dir).groupBy("id").agg(F.sum("in_degree").alias("in_degree"))
+
+
+def merge_links(spark: SparkSession, edges: DataFrame, table_dir: str, delivery: str = "daily",
+                most_parts: int = MOST_PARTS) -> None:
+    """Merge delivered (dst, seen_at) links into the table at ``table_dir``. Links
+    without a time are one batch, like those of a day."""
+    def write(rows: DataFrame) -> str:
+        part = f"part-{uuid.uuid4().hex[:16]}"
+        rows.write.parquet(f"{table_dir}/{part}")
+        return part
+
+    def publish(parts: list[str]) -> None:
+        write_bytes(spark, f"{table_dir}/_ledger/{version + 1}", "\n".join(parts).encode())
+
+    version, parts = _parts(spark, table_dir)
     batch = F.coalesce(utc_day("seen_at").cast("string"), F.lit(NULL_DAY_BATCH))
-    counts = edges.groupBy(batch.alias("batch"), F.col("dst").alias("id")).agg(F.count("*").alias("in_degree"))
-    counts.write.mode("overwrite").partitionBy("batch").parquet(staged_dir)
-    spark = counts.sparkSession
-    found = [name.partition("=")[2] for name in list_names(spark, staged_dir) if name.startswith("batch=")]
-    return sorted(b for b in found if b != NULL_DAY_BATCH) + [b for b in found if b == NULL_DAY_BATCH]
-
-
-def in_degree_upsert(spark: SparkSession, edges: DataFrame, table_dir: str) -> DataFrame:
-    """Merge every daily batch of ``edges`` into the table at ``table_dir``
-    and return the final table (id, in_degree)."""
-    staged = f"{table_dir}/_daily_counts"
-    for batch in stage_daily_counts(edges, staged):
-        merge_batch(spark, table_dir, batch, spark.read.schema(TABLE_SCHEMA).parquet(f"{staged}/batch={batch}"))
+    publish([*parts, write(edges.groupBy(F.lit(delivery).alias("delivery"), batch.alias("batch"), F.col("dst").alias("id"))
+                           .agg(F.count("*").alias("in_degree")))])
+    if len(parts) >= most_parts:
+        version += 1
+        publish([write(merged_counts(spark, table_dir))])
+
+
+def in_degree_upsert(spark: SparkSession, edges: DataFrame, table_dir: str, delivery: str = "daily") -> DataFrame:
+    """Merge ``edges`` into the table at ``table_dir`` and return it as it is then,
+    (id, in_degree)."""
+    merge_links(spark, edges, table_dir, delivery)
     return current_table(spark, table_dir)
 
 

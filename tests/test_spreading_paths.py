@@ -27,3 +27,20 @@ def test_join_paths_agree(spark, tmp_path, rule):
         results[name] = sorted(tuple(r) for r in out.collect())
     assert results["broadcast"] == results["shuffle"] == results["hub split"]
     assert hot_keys(links, "src", threshold=3)
+
+
+def test_a_long_chain_reads_few_folders(spark, tmp_path):
+    pages = g.LabelledPages(spark, most=4)
+    for i in range(30):
+        folder = str(tmp_path / str(i))
+        spark.range(i, i + 1).withColumnRenamed("id", "vertex_id").coalesce(1).write.parquet(folder)
+        pages.add(folder)
+        assert len(pages.folders) <= 4
+    assert [r[0] for r in pages.without(spark.range(28, 32).withColumnRenamed("id", "vertex_id")).orderBy("vertex_id").collect()] == [30, 31]
+    pages.release()
+
+
+def test_a_chain_longer_than_a_set(spark):
+    links = spark.range(25).selectExpr("id AS src", "id + 1 AS dst").unionAll(spark.createDataFrame([(25, 0)], "src long, dst long"))
+    labels = g.spread_labels(links, spark.createDataFrame([(0,)], "vertex_id long"), None)
+    assert sorted(map(tuple, labels.collect())) == [(i, 0, i) for i in range(26)]

@@ -78,11 +78,9 @@ def test_ingest_twice_adds_nothing(spark, tmp_path):
 def test_upsert_rerun_counts_once(spark, tmp_path):
     edges = load_table(spark, tables_dir("sf0.001"), "edges")
     table = str(tmp_path / "table")
-    batches = upsert.stage_daily_counts(edges, table + "/_daily_counts")
-    first = batches[0]
-    counts = spark.read.schema(upsert.TABLE_SCHEMA).parquet(f"{table}/_daily_counts/batch={first}")
-    assert upsert.merge_batch(spark, table, first, counts) is True
-    assert upsert.merge_batch(spark, table, first, counts) is False
+    first = edges.where("seen_at < '2026-03-03'")
+    once = sorted(map(tuple, upsert.in_degree_upsert(spark, first, table).collect()), key=str)
+    assert once == sorted(map(tuple, upsert.in_degree_upsert(spark, first, table).collect()), key=str)
     final = upsert.in_degree_upsert(spark, edges, table)
     assert_same_rows(final, duck(tables_dir("sf0.001")), upsert.IN_DEGREE_UPSERT_SQL)
 
@@ -99,6 +97,21 @@ def test_upsert_counts_late_links(spark, tmp_path):
     assert merged(*links, *late) == {1: 4, None: 2, 2: 2, 3: 1}
 
 
+def test_upsert_counts_late_links_delivered_alone(spark, tmp_path):
+    table = str(tmp_path / "late")
+    def merged(delivery, *ids):
+        edges = spark.createDataFrame([(i, "2026-03-01") for i in ids], "dst long, day string").selectExpr("dst", "to_timestamp(day) AS seen_at")
+        upsert.merge_links(spark, edges, table, delivery, most_parts=3)
+        return {r["id"]: r["in_degree"] for r in upsert.current_table(spark, table).collect()}
+
+    assert merged("daily", 1, 1, 2) == {1: 2, 2: 1}
+    for _ in range(2):
+        assert merged("late", 1, 3) == {1: 3, 2: 1, 3: 1}
+    for _ in range(4):  # folded in between
+        assert merged("daily", 1, 1, 2) == {1: 3, 2: 1, 3: 1}
+    assert len(upsert._parts(spark, table)[1]) <= 3
+
+
 def test_daily_counts_use_utc_days_in_any_session_zone(spark):
     path = tables_dir("sf0.001")
     zone = spark.conf.get("spark.sql.session.timeZone")
