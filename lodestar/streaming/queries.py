@@ -53,7 +53,7 @@ def streaming_in_degree(spark: SparkSession, edges_file: str, state_dir: str) ->
     """Running rows per target over a link stream, kept in the stream's
     state store and written per micro-batch. Returns (id, in_degree)."""
     counts = table_stream(spark, edges_file).groupBy(F.col("dst").alias("id")).agg(F.count("*").alias("in_degree"))
-    run_to_end(upsert_updates(counts, f"{state_dir}/updates", f"{state_dir}/checkpoints/counts"))
+    run_to_end(upsert_updates(counts, f"{state_dir}/updates", f"{state_dir}/checkpoints/counts", ["id"]))
     return current_rows(spark, f"{state_dir}/updates", ["id"], ["in_degree"])
 
 
@@ -65,7 +65,7 @@ def in_degree_daily(spark: SparkSession, edges_file: str, state_dir: str,
     counts = (links.groupBy(F.window("seen_at", "1 day").alias("w"), F.col("dst").alias("id"))
               .agg(F.count("*").alias("in_degree"))
               .select(utc_day(F.col("w.start")).alias("day"), "id", "in_degree"))
-    run_to_end(upsert_updates(counts, f"{state_dir}/updates", f"{state_dir}/checkpoints/daily"))
+    run_to_end(upsert_updates(counts, f"{state_dir}/updates", f"{state_dir}/checkpoints/daily", ["day", "id"]))
     return current_rows(spark, f"{state_dir}/updates", ["day", "id"], ["in_degree"])
 
 
@@ -86,7 +86,7 @@ def streaming_cluster_partials(spark: SparkSession, points_file: str, centroids_
     cid, _ = nearest(centroids)
     sums = (valid.select(cid.alias("cid"), "x", "y").groupBy("cid")
             .agg(F.count("*").alias("n"), F.sum("x").alias("sum_x"), F.sum("y").alias("sum_y")))
-    run_to_end(rejects, upsert_updates(sums, f"{state_dir}/updates", f"{state_dir}/checkpoints/sums"))
+    run_to_end(rejects, upsert_updates(sums, f"{state_dir}/updates", f"{state_dir}/checkpoints/sums", ["cid"]))
     table = current_rows(spark, f"{state_dir}/updates", ["cid"], ["n", "sum_x", "sum_y"])
     return table.select("cid", "n", "sum_x", "sum_y", (F.col("sum_x") / F.col("n")).alias("cx"),
                         (F.col("sum_y") / F.col("n")).alias("cy"))
@@ -103,7 +103,7 @@ def daily_cluster_counts(spark: SparkSession, points_file: str, centroids_file:
             .groupBy(F.window("recorded_at", "1 day").alias("w"), "cid")
             .agg(F.count("*").alias("n"), F.sum("x").alias("sum_x"), F.sum("y").alias("sum_y"))
             .select(utc_day(F.col("w.start")).alias("day"), "cid", "n", "sum_x", "sum_y"))
-    run_to_end(rejects, upsert_updates(sums, f"{state_dir}/updates", f"{state_dir}/checkpoints/daily"))
+    run_to_end(rejects, upsert_updates(sums, f"{state_dir}/updates", f"{state_dir}/checkpoints/daily", ["day", "cid"]))
     table = current_rows(spark, f"{state_dir}/updates", ["day", "cid"], ["n", "sum_x", "sum_y"])
     return table.select("day", "cid", "n", (F.col("sum_x") / F.col("n")).alias("cx"),
                         (F.col("sum_y") / F.col("n")).alias("cy"))

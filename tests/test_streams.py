@@ -9,6 +9,7 @@ import pytest
 from lodestar.plans import upsert
 from lodestar.sources.tables import load_table
 from lodestar.streaming import queries as streams
+from lodestar.streaming import running
 from tests.conftest import tables_dir
 from tests.oracle import assert_same_rows, duck
 
@@ -136,3 +137,22 @@ def test_daily_counts_over_several_micro_batches(spark, tmp_path):
     batches = {p.name for p in (tmp_path / "state" / "updates").iterdir() if p.name.startswith("batch_id=")}
     assert len(batches) >= 3
     assert_same_rows(result, duck(tables_dir("sf0.001")), streams.IN_DEGREE_DAILY_SQL)
+
+
+def test_running_counts_are_folded(spark, tmp_path):
+    incoming, updates = tmp_path / "incoming", str(tmp_path / "updates")
+    for i in range(7):
+        spark.range(i, 10).coalesce(1).write.parquet(str(incoming / str(i)))
+
+    def run() -> dict:
+        links = spark.readStream.schema("id long").option("maxFilesPerTrigger", 1).option("recursiveFileLookup", True).parquet(str(incoming))
+        counts = links.groupBy("id").count()
+        running.run_to_end(running.upsert_updates(counts, updates, str(tmp_path / "checkpoint"), ["id"], fold_after=3))
+        assert len(running.unfolded_batches(spark, updates)) < 3
+        return {r["id"]: r["count"] for r in running.current_rows(spark, updates, ["id"], ["count"]).collect()}
+
+    assert run() == {i: min(i + 1, 7) for i in range(10)}
+    # A snapshot that was not finished is left aside, and later batches go on from the last one.
+    spark.range(3).selectExpr("id", "99L AS count").write.parquet(updates + "_folded/unfinished")
+    spark.range(1).coalesce(1).write.parquet(str(incoming / "7"))
+    assert run() == {i: min(i + 1, 7) + (i == 0) for i in range(10)}
