@@ -32,7 +32,7 @@ from lodestar.sources.tables import load_table
 LONGEST = 4
 LEAST_COUNT = 30
 FIRST_PHRASES = 2000
-SHARD_BITS = 3  # more shards lower the support of each until it prunes nothing
+SHARD_BITS = 2  # more shards lower the support of each until it prunes nothing
 FILTER_BITS = 26
 UNKNOWN = "und"
 
