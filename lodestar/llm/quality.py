@@ -81,9 +81,8 @@ def line_features(texts: pa.Array) -> Lines:
     return Lines(np.concatenate([own, before, after], axis=1), ink, offsets)
 
 
-def marginals(good: np.ndarray, offsets: np.ndarray, stay: float) -> np.ndarray:
-    """Probability that each line is good. ``good`` has every line's log-odds by
-    its features; neighbours with equal labels gain ``stay``."""
+def _messages(good: np.ndarray, offsets: np.ndarray, stay: float) -> tuple[np.ndarray, np.ndarray]:
+    """Log-odds that the lines before each line, and those after it, add to its own."""
     lengths = np.diff(offsets)
     order = np.argsort(-lengths, kind="stable")
     first, lengths = offsets[:-1][order], lengths[order]
@@ -98,6 +97,13 @@ def marginals(good: np.ndarray, offsets: np.ndarray, stay: float) -> np.ndarray:
         forward[at] = passed(forward[at - 1] + good[at - 1])
         back = first[:live[step]] + lengths[:live[step]] - 1 - step
         backward[back] = passed(backward[back + 1] + good[back + 1])
+    return forward, backward
+
+
+def marginals(good: np.ndarray, offsets: np.ndarray, stay: float) -> np.ndarray:
+    """Probability that each line is good. ``good`` has every line's log-odds by
+    its features; neighbours with equal labels gain ``stay``."""
+    forward, backward = _messages(good, offsets, stay)
     return 1 / (1 + np.exp(-np.clip(good + forward + backward, -30, 30)))
 
 
@@ -108,9 +114,10 @@ def _pair_agreement(good: np.ndarray, offsets: np.ndarray, stay: float, label: n
     inner[edges[(edges > 0) & (edges < len(good))] - 1] = False
     if label is not None:
         return float((label[1:] * label[:-1] + (1 - label[1:]) * (1 - label[:-1]))[inner].sum())
-    p = marginals(good, offsets, stay)
-    both = p[1:] * p[:-1] * np.exp(stay) + (1 - p[1:]) * (1 - p[:-1]) * np.exp(stay)
-    return float((both / (both + p[1:] * (1 - p[:-1]) + (1 - p[1:]) * p[:-1]))[inner].sum())
+    forward, backward = _messages(good, offsets, stay)
+    left, right = (good + forward)[:-1], (good + backward)[1:]  # what each side knows without the other
+    odds = np.logaddexp(left + right, 0) + stay - np.logaddexp(left, right)
+    return float((1 / (1 + np.exp(-np.clip(odds, -30, 30))))[inner].sum())
 
 
 @dataclass(frozen=True)

@@ -3,12 +3,13 @@ All texts are made up for the tests."""
 
 import random
 import tracemalloc
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
 
 from lodestar.llm.language import BUCKET_BITS, LanguageModel, predict_languages, train_language_model
-from lodestar.llm.quality import score_quality, train_quality_model
+from lodestar.llm.quality import _pair_agreement, marginals, score_quality, train_quality_model
 from lodestar.llm.toxicity import score_toxicity, train_toxicity_model
 from lodestar.llm.vectors import near_duplicate_vectors
 
@@ -48,6 +49,21 @@ def test_quality_on_unseen_texts(spark):
     assert all(0 <= got[i] <= 1 for i, _ in ODD)
 
 
+def test_line_probabilities_match_enumeration():
+    rng = np.random.default_rng(3)
+    good, offsets, stay = rng.normal(size=11), np.array([0, 4, 5, 5, 11]), 0.8
+    single, equal = np.zeros(11), 0.0
+    for start, end in zip(offsets[:-1], offsets[1:]):
+        labels = np.array(list(product([0, 1], repeat=end - start)))
+        agree = (labels[:, 1:] == labels[:, :-1]).sum(axis=1)
+        chance = np.exp(labels @ good[start:end] + stay * agree)
+        chance /= chance.sum()
+        single[start:end] = chance @ labels
+        equal += chance @ agree
+    assert np.allclose(marginals(good, offsets, stay), single)
+    assert np.isclose(_pair_agreement(good, offsets, stay), equal)
+
+
 def test_language_of_unseen_texts(spark):
     rng = random.Random(6)
     letters = {"x": "abcdefg", "y": "äöüdefg"}
