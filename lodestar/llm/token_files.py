@@ -45,7 +45,7 @@ def write_token_files(documents: DataFrame, path: str, tokenizer: str, end_id: i
     """Write (doc_id, n_tokens, tokens) of all documents to a new folder.
 
     Each document's ids end with ``end_id``; a null or empty text gives that id
-    alone. Rows stand in ascending doc_id order over the part files by name, a
+    alone. Rows stand in ascending doc_id order over the part files by number, a
     null doc_id first; rows with the same doc_id are ordered by a hash of the text.
     Other columns are ignored, and an empty table gives files without rows."""
     spark = documents.sparkSession
@@ -74,8 +74,9 @@ def token_positions(spark: SparkSession, path: str) -> DataFrame:
     the corpus read as one sequence. Reads counts only, no tokens."""
     rows = spark.read.parquet(path).select(
         F.col("_metadata.file_name").alias("file"), F.col("_metadata.row_index").alias("row"), "doc_id", "n_tokens")
-    # One row per file, so this window stays small.
-    before = Window.orderBy("file").rowsBetween(Window.unboundedPreceding, -1)
+    # One row per file, so this window stays small. Names alone don't sort from part 100000 on.
+    number = F.regexp_extract("file", r"^part-(\d+)", 1).try_cast("long")
+    before = Window.orderBy(number, F.length("file"), "file").rowsBetween(Window.unboundedPreceding, -1)
     files = (rows.groupBy("file").agg(F.sum("n_tokens").alias("total"))
              .select("file", F.coalesce(F.sum("total").over(before), F.lit(0)).alias("offset")))
     within = Window.partitionBy("file").orderBy("row")

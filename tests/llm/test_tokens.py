@@ -46,3 +46,14 @@ def test_token_files(spark, tmp_path, texts, expected):
         assert (row["start"], row["n_tokens"]) == (start, len(ids))
         assert sums[row["file"], row["row"]] == zlib.crc32(np.array(ids, dtype="<u4").tobytes())
         start += len(ids)
+
+
+def test_files_follow_their_numbers(spark, tmp_path):
+    for number, doc_id in ((99999, 1), (100000, 2), (7, 0)):
+        folder = tmp_path / str(number)
+        write_token_files(spark.createDataFrame([(doc_id, "a b c")], "doc_id long, text string").coalesce(1), str(folder), tokenizer_path())
+        [part] = folder.glob("part-*.parquet")
+        (tmp_path / "all").mkdir(exist_ok=True)
+        (tmp_path / "all" / f"part-{number:05d}-{part.name.split('-', 2)[2]}").write_bytes(part.read_bytes())
+    rows = token_positions(spark, str(tmp_path / "all")).orderBy("doc_id").collect()
+    assert [r["start"] for r in rows] == [0, 4, 8]
