@@ -17,14 +17,14 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import SparkFiles
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lodestar.llm.pieces import (BATCH_BYTES, Vocabulary, distinct_pieces, encode_texts, flatten, gather,
                                  merge_pieces, read_tokenizer, vocabulary)
 from lodestar.llm.token_files import tokenizer_path
 from lodestar.llm.words import batches_by_bytes
-from lodestar.sources.storage import new_run_dir, write_bytes
+from lodestar.sources.storage import new_run_dir, stored, write_bytes
 from lodestar.sources.tables import load_table
 
 LEXICON_WORDS = 50_000
@@ -32,10 +32,11 @@ LONGEST_WORD = 32
 
 
 def frequent_words(documents: DataFrame, most: int = LEXICON_WORDS) -> list[bytes]:
-    """The ``most`` most frequent words of all texts, in ascending order.
+    """The most frequent words of all texts, at most ``most``, in ascending order.
 
     A task counts every word it reads and reports its ``most`` most frequent
-    ones; what reaches the driver is bounded by ``most``."""
+    ones. The least count that ``most`` words reach is found first, and only words
+    that reach it are sent to the driver."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = pa.table({"word": pa.array([], pa.large_binary()), "n": pa.array([], pa.int64())})
         for batch in batches:
@@ -53,7 +54,11 @@ def frequent_words(documents: DataFrame, most: int = LEXICON_WORDS) -> list[byte
 
     counted = (documents.select("text").mapInArrow(count, "word binary, n long")
                .groupBy("word").agg(F.sum("n").alias("n")).where("n > 1"))
-    return sorted(bytes(r["word"]) for r in counted.orderBy(F.desc("n"), "word").limit(most).collect())
+    counted = stored(counted, "word-counts")
+    through = F.sum("words").over(Window.orderBy(F.desc("n")))  # one row for each count that occurs
+    least = (counted.groupBy("n").agg(F.count("*").alias("words")).withColumn("through", through)
+             .where(F.col("through") <= most).agg(F.min("n")).first()[0])
+    return sorted(bytes(r["word"]) for r in counted.where(F.col("n") >= least).collect()) if least else []
 
 
 class Lexicon:

@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from lodestar.llm.lexicon import encode_and_decode
+from lodestar.llm.lexicon import encode_and_decode, frequent_words
 from lodestar.llm.token_files import token_checksums, token_positions, tokenizer_path, write_token_files
 
 PARTS = ["a", "B", " ", "  ", "\n", "'ll", "é", " ", "　", "12", "!", "<", "<|endoftext|>", "日本", " the", "\r\n", "_"]
@@ -57,3 +57,11 @@ def test_files_follow_their_numbers(spark, tmp_path):
         (tmp_path / "all" / f"part-{number:05d}-{part.name.split('-', 2)[2]}").write_bytes(part.read_bytes())
     rows = token_positions(spark, str(tmp_path / "all")).orderBy("doc_id").collect()
     assert [r["start"] for r in rows] == [0, 4, 8]
+
+
+def test_only_the_most_frequent_words_are_collected(spark):
+    texts = [(" one" * 9 + " two" * 5 + " six" * 5 + " ten" * 2 + " rare",)] * 2
+    docs = spark.createDataFrame(texts, "text string")
+    assert frequent_words(docs, 3) == [b" one", b" six", b" two"]
+    assert b" one" in frequent_words(docs, 2) and len(frequent_words(docs, 2)) <= 2
+    assert frequent_words(docs.limit(0), 2) == []
