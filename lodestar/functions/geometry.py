@@ -35,17 +35,6 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def squared_distance(x: Column | str, y: Column | str, cx: float, cy: float) -> Column:
-    dx = _col(x) - F.lit(float(cx))
-    dy = _col(y) - F.lit(float(cy))
-    return dx * dx + dy * dy
-
-
-def distance(x: Column | str, y: Column | str, cx: float, cy: float) -> Column:
-    """Euclidean distance sqrt((x-cx)^2 + (y-cy)^2) in double precision."""
-    return F.sqrt(squared_distance(x, y, cx, cy))
-
-
 def _ordered(centroids: Sequence[Centroid]) -> list[Centroid]:
     if not centroids:
         raise ValueError("the centroid set is empty")
