@@ -26,7 +26,6 @@ TRAINING_DOCUMENTS = 10_000
 ENTRIES = 4096
 VOTERS = 512
 BEGINNINGS = (4, 5, 6, 7, 8)
-LONGEST_WORD = 16
 SAME_VOTES = 0.5  # correlation from which voters are discounted
 PRECISE = 0.85
 TRUSTED = 0.9  # expected accuracy of a voter before its votes are compared
@@ -40,30 +39,29 @@ _LETTER[128:] = np.arange(128, 256)
 
 
 def lexicon_entries(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of all words of up to LONGEST_WORD bytes and of the beginnings of
-    longer words, and the number of the text each stands in."""
+    """Hashes of all words, however long, and of their beginnings, and the number
+    of the text each stands in."""
     data, offsets = text_bytes(texts)
     letters = _LETTER[data]
     inside = letters > 0
+    if not inside.any():
+        return np.zeros(0, dtype=np.uint64), np.zeros(0, dtype=np.int64)
     first = inside.copy()
     first[1:] &= ~inside[:-1]
     begins = offsets[:-1][np.diff(offsets) > 0]
     first[begins] = inside[begins]
-    starts = np.flatnonzero(first)
-    owner = np.searchsorted(offsets, starts, side="right") - 1
-    room = offsets[1:][owner] - starts
-    letters = np.append(letters, np.zeros(1, dtype=np.uint8))
-    value = np.zeros(len(starts), dtype=np.uint64)
-    hashes, owners = [], []
-    for length in range(1, LONGEST_WORD + 2):
-        code = np.where(room >= length, letters[np.minimum(starts + length - 1, len(data))], 0)
-        ended = code == 0
-        hashes.append(mix(value[ended] * BASE + np.uint64(1)))  # a whole word
-        owners.append(owner[ended])
-        value, starts, owner, room = value[~ended] * BASE + code[~ended] + np.uint64(2), starts[~ended], owner[~ended], room[~ended]
-        if length in BEGINNINGS:
-            hashes.append(mix(value))
-            owners.append(owner)
+    owner = np.searchsorted(offsets, np.flatnonzero(first), side="right") - 1
+    codes, starts = letters[inside].astype(np.uint64) + np.uint64(2), np.flatnonzero(first[inside])
+    lengths = np.diff(np.append(starts, len(codes)))
+    # Letters are weighted by powers of an odd base that start anew at each word.
+    powers = np.cumprod(np.full(int(lengths.max()), BASE, dtype=np.uint64))
+    weighted = powers[np.arange(len(codes)) - np.repeat(starts, lengths)] * codes
+    hashes, owners = [mix(np.add.reduceat(weighted, starts))], [owner]
+    for length in BEGINNINGS:
+        long = lengths >= length
+        value = weighted[starts[long, None] + np.arange(length)].sum(axis=1, dtype=np.uint64)
+        hashes.append(mix(value + np.uint64(1)))  # apart from the whole word of these letters
+        owners.append(owner[long])
     return np.concatenate(hashes), np.concatenate(owners)
 
 
@@ -204,7 +202,8 @@ def train_toxicity_model(labelled: DataFrame, most: int = TRAINING_DOCUMENTS) ->
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
     """(doc_id, score) of each document: how likely its text is toxic, 0 to 1.
-    A null text scores as an empty one. Only doc_id and text are read."""
+    A null text scores as an empty one. Only doc_id and text are read; repeated rows
+    get equal scores, and an empty table gives an empty result."""
     shared = documents.sparkSession.sparkContext.broadcast(model)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -10,7 +10,7 @@ import pyarrow as pa
 
 from lodestar.llm.language import BUCKET_BITS, LanguageModel, predict_languages, train_language_model
 from lodestar.llm.quality import _pair_agreement, marginals, score_quality, train_quality_model
-from lodestar.llm.toxicity import score_toxicity, train_toxicity_model
+from lodestar.llm.toxicity import lexicon_entries, score_toxicity, train_toxicity_model
 from lodestar.llm.vectors import near_duplicate_vectors
 
 ODD = [(1000, None), (1001, ""), (1002, "\n \n"), (1003, "12 34"), (1004, "ab " * 50_000)]
@@ -37,6 +37,17 @@ def test_toxicity_on_unseen_texts(spark):
     assert max(scores(score_toxicity(fresh, train_toxicity_model(labelled.where("toxic = 0")))).values()) < 0.7
 
 
+def test_lexicon_tells_long_words_apart():
+    words = ["благословение", "благословенный", "благо", "a" * 5000 + "b", "a" * 5000 + "c", "Straw", "straw"]
+    texts = pa.array([None, "", "12 -", *words, "x благословение", "strawberry"])
+    hashes, owner = lexicon_entries(texts)
+    entries = [set(hashes[owner == i].tolist()) for i in range(len(texts))]
+    assert entries[:3] == [set()] * 3 and entries[8] == entries[9]
+    assert all(entries[i] - entries[j] for i in range(3, 8) for j in range(3, 8) if i != j)
+    assert entries[3] < entries[10]
+    assert len(entries[8] & entries[11]) == 2  # the beginnings of four and five letters
+
+
 def test_quality_on_unseen_texts(spark):
     rng = random.Random(4)
     def text(good):
