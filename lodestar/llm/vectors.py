@@ -1,20 +1,23 @@
-"""Near-duplicate embeddings by exhaustive cells and NN-descent.
+"""Near-duplicate embeddings by NN-descent.
 
 Equal vectors count as one. The vectors of a label are dealt into cells, and all
-pairs inside a cell are compared, so a label that fits into one cell is done. For
-larger labels every vector keeps short lists of its nearest known neighbours,
-inside and outside its component. A round compares the vectors that meet in one
-list: neighbours of a common neighbour are likely close. Rounds go on until they
-join nothing more and a sample compared with all vectors has no link between two
-components; a search that does not get there compares all pairs instead.
+pairs inside a cell are compared, so a label that fits into one cell is done. In
+larger labels every vector keeps lists of its nearest known neighbours, inside and
+outside its component. A round compares the vectors that meet in one list:
+neighbours of a common neighbour are likely close. Rounds go on until they join
+nothing more and a sample compared with all vectors has no link between two
+components. Where only the sample still finds such links, the lists are full of
+neighbours that don't lead there, and become twice as long.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -24,28 +27,31 @@ from lodestar.sources.tables import load_table
 
 THRESHOLD = 0.98
 NEIGHBOURS = 12
-MOST_ROUNDS = 8
 AUDIT_VECTORS = 1000
 BLOCK = 1024
-CELL = 8 * BLOCK
+CELL = BLOCK
 
 _CANDIDATES = "id long, other long, cosine double"
 
 
 def _unit(vectors: pa.Array) -> np.ndarray:
-    """Rows of unit length in double precision."""
-    flat = vectors.flatten().to_numpy(zero_copy_only=False).astype(np.float64)
-    rows = flat.reshape(len(vectors), -1)
+    """Rows of unit length in double precision, with zeros behind shorter vectors."""
+    sizes = pc.list_value_length(vectors).to_numpy(zero_copy_only=False)
+    rows = np.zeros((len(vectors), sizes.max(initial=1)))
+    rows[np.arange(rows.shape[1]) < sizes[:, None]] = vectors.flatten().to_numpy(zero_copy_only=False)
+    rows /= np.abs(rows).max(axis=1, keepdims=True, initial=0)  # squares stay within range
     return rows / np.linalg.norm(rows, axis=1, keepdims=True)
 
 
 def usable_vectors(embeddings: DataFrame) -> DataFrame:
     """(id, label, vector) of the rows that can have links: label and vec_id not
-    null, and all components finite and not all zero."""
+    null, and all components finite and not all zero. Vectors of unequal length have
+    no cosine, so the length is part of the label."""
     finite = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
     return (embeddings.where(finite & F.exists("embedding", lambda x: x != 0) & F.col("label").isNotNull()
                              & F.col("vec_id").isNotNull())
-            .select(F.col("vec_id").alias("id"), "label", F.col("embedding").alias("vector")))
+            .select(F.col("vec_id").alias("id"), F.concat_ws(" ", F.size("embedding"), "label").alias("label"),
+                    F.col("embedding").alias("vector")))
 
 
 def _nearest(candidates: DataFrame, most: int) -> DataFrame:
@@ -99,7 +105,7 @@ def compare_cells(vectors: DataFrame, most: int, threshold: float, cell: float =
 
     cells = F.pow(F.lit(2), F.least(F.ceil(F.log2(F.greatest(F.col("n") / cell, F.lit(1)))), F.lit(16))).cast("long")
     sizes = vectors.groupBy("label").agg(F.count("*").alias("n")).select("label", cells.alias("cells"))
-    dealt = (vectors.select("id", "label", "vector").mapInArrow(sides, "id long, label int, vector array<float>, sides long")
+    dealt = (vectors.select("id", "label", "vector").mapInArrow(sides, f"id long, label string, vector {vectors.schema['vector'].dataType.simpleString()}, sides long")
              .join(F.broadcast(sizes), "label").withColumn("cell", F.pmod("sides", "cells")))
     parts = dealt.groupBy("label", "cell").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("parts"))
     # Each two parts of a cell meet in one group, so that no pair is left out.
@@ -118,7 +124,7 @@ def next_candidates(lists: DataFrame, vectors: DataFrame, most: int, threshold:
     meet = (lists.select("id", "other").union(_nearest(named, most).select("id", "other"))
             .union(lists.select("id", F.col("id").alias("other"))).distinct()
             .withColumnsRenamed({"id": "at", "other": "id"}).join(vectors.select("id", "vector"), "id"))
-    bundles = max(1, vectors.count() // BLOCK)
+    bundles = max(1, vectors.count() * most // (NEIGHBOURS * BLOCK))
 
     def compare(bundle: pa.Table) -> pa.Table:
         bundle = bundle.sort_by("at")
@@ -147,16 +153,17 @@ def parted_links(vectors: DataFrame, components: DataFrame, threshold: float, sa
         return 0
     shared = vectors.sparkSession.sparkContext.broadcast(asked)
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        queries = _unit(shared.value.column("vector").combine_chunks())
-        labels, own = (shared.value.column(c).to_numpy() for c in ("label", "component"))
+    def links_between(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            near = queries @ _unit(batch.column("vector")).T >= threshold
-            near &= labels[:, None] == batch.column("label").to_numpy(zero_copy_only=False)
-            near &= own[:, None] != batch.column("component").to_numpy()
-            yield pa.RecordBatch.from_pydict({"parted": [int(near.sum())]})
+            parted = 0
+            for label in pc.unique(batch.column("label")):
+                left, right = (rows.filter(pc.equal(rows.column("label"), label)) for rows in (shared.value, batch))
+                if len(left):
+                    near = _unit(left.column("vector").combine_chunks()) @ _unit(right.column("vector")).T >= threshold
+                    parted += int((near & (left.column("component").to_numpy()[:, None] != right.column("component").to_numpy())).sum())
+            yield pa.RecordBatch.from_pydict({"parted": [parted]})
 
-    return placed.mapInArrow(count, "parted long").agg(F.coalesce(F.sum("parted"), F.lit(0))).first()[0]
+    return placed.mapInArrow(links_between, "parted long").agg(F.coalesce(F.sum("parted"), F.lit(0))).first()[0]
 
 
 def vector_components(vectors: DataFrame, threshold: float = THRESHOLD, most: int = NEIGHBOURS, cell: int = CELL) -> DataFrame:
@@ -172,7 +179,7 @@ def vector_components(vectors: DataFrame, threshold: float = THRESHOLD, most: in
         return components
     searched = stored(vectors.join(F.broadcast(large), "label", "left_semi"), "vectors-searched")
     known, joins = known.where(~link), None
-    for step in range(1, MOST_ROUNDS + 1):
+    for step in count(1):
         own, others = components.toDF("id", "own"), components.toDF("other", "others")
         outside = F.coalesce("own", "id") != F.coalesce("others", "other")
         lists = stored(_nearest(known.groupBy("id", "other").agg(F.max("cosine").alias("cosine"))
@@ -185,10 +192,10 @@ def vector_components(vectors: DataFrame, threshold: float = THRESHOLD, most: in
         components = joined(found.where(link).select("id", "other").union(components))
         known = lists.select("id", "other", "cosine").union(found.where(~link))
         before, joins = joins, components.where("id <> component").count()
-        if joins == before and not parted_links(searched, components, threshold):
-            return components
-    everything = compare_cells(searched, 0, threshold, float("inf"))
-    return joined(everything.select("id", "other").union(components))
+        if joins == before:
+            if not parted_links(searched, components, threshold):
+                return components
+            most *= 2
 
 
 def count_links(members: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
@@ -206,7 +213,7 @@ def count_links(members: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
              .union(rows.where(~small).select("id", "component", "copies", "vector", F.lit(2), F.explode(each), "block")))
     key = F.when(F.col("side") == 0, F.pmod(F.xxhash64("component"), F.lit(bundles))).otherwise(F.col("component"))
 
-    def count(tile: pa.Table) -> pa.Table:
+    def count_tile(tile: pa.Table) -> pa.Table:
         tile = tile.sort_by("component")
         side, component, ids, copies = (tile.column(c).to_numpy() for c in ("side", "component", "id", "copies"))
         unit = _unit(tile.column("vector").combine_chunks())
@@ -219,7 +226,7 @@ def count_links(members: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
             found[left] += (near & (ids[left][:, None] != ids[right])) @ copies[right]
         return pa.table({"id": ids, "n_links": found})
 
-    return (tiles.groupBy(key.alias("key"), (F.col("side") > 0).alias("large"), "i", "j").applyInArrow(count, "id long, n_links long")
+    return (tiles.groupBy(key.alias("key"), (F.col("side") > 0).alias("large"), "i", "j").applyInArrow(count_tile, "id long, n_links long")
             .groupBy("id").agg(F.sum("n_links").alias("n_links")))
 
 
@@ -229,7 +236,8 @@ def near_duplicate_vectors(embeddings: DataFrame, threshold: float = THRESHOLD,
 
     Vectors with equal labels link when their cosine, in double precision, is at
     least ``threshold``. A vector links with nothing if its label is null, or if
-    it is null, empty, zero or holds a null or non-finite component. Repeated
+    it is null, empty, zero or holds a null or non-finite component, and vectors of
+    unequal length don't link. Repeated
     rows of one vec_id count as one vector. Other columns are ignored, and an
     empty table gives an empty result."""
     rows = stored(usable_vectors(embeddings).dropDuplicates(["id"]), "vectors")

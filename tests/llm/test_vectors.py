@@ -3,7 +3,6 @@
 import numpy as np
 import pytest
 
-from lodestar.llm import vectors
 from lodestar.llm.vectors import near_duplicate_vectors
 
 SCHEMA = "vec_id long, embedding array<float>, label int"
@@ -43,10 +42,28 @@ def test_crowds_joined_by_one_pair(spark):
     assert {component for component, _, _ in found(spark, points).values()} == {0}
 
 
-@pytest.mark.parametrize("rounds", [0, 8])
-def test_labels_larger_than_a_cell(spark, monkeypatch, rounds):
-    monkeypatch.setattr(vectors, "MOST_ROUNDS", rounds)
+def crowded_label(n, noise):
     rng = np.random.default_rng(4)
-    centres = rng.standard_normal((40, 8))
-    points = centres[rng.integers(0, 40, 600)] + rng.standard_normal((600, 8)) * 0.12
-    assert found(spark, points, cell=100) == all_pairs(points)
+    centres = rng.standard_normal((n // 15, 8))
+    return centres[rng.integers(0, len(centres), n)] + rng.standard_normal((n, 8)) * noise
+
+
+@pytest.mark.parametrize("neighbours", [1, 12])
+def test_labels_larger_than_a_cell(spark, neighbours):
+    points = crowded_label(600, 0.12)
+    assert found(spark, points, cell=100, most=neighbours) == all_pairs(points)
+
+
+def test_a_label_of_thousands(spark):
+    points = crowded_label(5000, 0.12)
+    assert found(spark, points) == all_pairs(points)
+
+
+def test_doubles_unequal_lengths_and_other_columns(spark):
+    schema = "vec_id long, embedding array<double>, label int, id int, component string"
+    assert near_duplicate_vectors(spark.createDataFrame([], schema)).collect() == []
+    vectors = [[1.0, 0.0], [1e-200, 0.0], [1.0, 0.0, 0.0], [1e200, 1e190, 0.0], [0.0, 0.0], None, [], [1.0, None]]
+    rows = [(i, v, 1, 7, "x") for i, v in enumerate(vectors)] + [(1, vectors[1], 1, 7, "x")]
+    got = near_duplicate_vectors(spark.createDataFrame(rows, schema)).collect()
+    assert sorted((r["vec_id"], r["component_id"], r["n_links"]) for r in got) == [
+        (0, 0, 1), (1, 0, 1), (1, 0, 1), (2, 2, 1), (3, 2, 1), (4, 4, 0), (5, 5, 0), (6, 6, 0), (7, 7, 0)]
