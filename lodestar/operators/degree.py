@@ -104,17 +104,20 @@ def edge_quality_summary(edges: DataFrame) -> DataFrame:
     """One row: rows, NULLs per column, self-links, exact repeats (NULLs
     equal) and distinct known (src, dst) pairs.
 
-    Rows are first grouped on all three columns (grouping treats NULLs as
-    equal), which gives the repeats and pre-aggregates everything else."""
-    groups = (edges.groupBy("src", "dst", "seen_at")
-              .agg(F.count("*").alias("c")))
-    return groups.agg(
-        F.sum("c").alias("rows"),
-        F.sum(F.when(F.col("src").isNull(), F.col("c")).otherwise(0)).alias("null_src"),
-        F.sum(F.when(F.col("dst").isNull(), F.col("c")).otherwise(0)).alias("null_dst"),
-        F.sum(F.when(F.col("seen_at").isNull(), F.col("c")).otherwise(0)).alias("null_seen_at"),
-        F.sum(F.when(F.col("src") == F.col("dst"), F.col("c")).otherwise(0)).alias("self_links"),
-        (F.sum("c") - F.count("*")).alias("repeated_rows"),
-        F.countDistinct("src", "dst").alias("distinct_pairs"),
-    ).select(*[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in
-               ["rows", "null_src", "null_dst", "null_seen_at", "self_links", "repeated_rows", "distinct_pairs"]])
+    Distinct rows and distinct pairs are counted apart from each other and
+    from the plain counts. So a task holds one set of bare keys at a time,
+    not rows and pairs together with a sum for every figure."""
+    plain = edges.agg(
+        F.count("*").alias("rows"),
+        F.count_if(F.col("src").isNull()).alias("null_src"),
+        F.count_if(F.col("dst").isNull()).alias("null_dst"),
+        F.count_if(F.col("seen_at").isNull()).alias("null_seen_at"),
+        F.count_if(F.col("src") == F.col("dst")).alias("self_links"))
+    different = edges.select("src", "dst", "seen_at").distinct().agg(F.count("*").alias("distinct_rows"))
+    pairs = known_links(edges).select("src", "dst").distinct().agg(F.count("*").alias("distinct_pairs"))
+    figures = (plain.unionByName(different, allowMissingColumns=True)
+               .unionByName(pairs, allowMissingColumns=True))
+    return figures.agg(
+        *[F.sum(c).alias(c) for c in ["rows", "null_src", "null_dst", "null_seen_at", "self_links"]],
+        (F.sum("rows") - F.sum("distinct_rows")).alias("repeated_rows"),
+        F.sum("distinct_pairs").alias("distinct_pairs"))
